@@ -483,7 +483,7 @@ SAVED_QUERIES = {
 
 # Row order each saved query is presented in when capped.
 SAVED_QUERY_ORDER = {
-    "monthly_spending": [F.col("month").desc(), F.col("spending").desc(), F.col("category").asc_nulls_first()],
+    "monthly_spending": lambda: [F.col("month").desc(), F.col("spending").desc(), F.col("category").asc_nulls_first()],
 }
 
 MAX_ROWS_LIMIT = 500
@@ -500,7 +500,10 @@ def run_saved_query(spark: SparkSession, folder: str, name: str, max_rows: int =
     if not isinstance(max_rows, int) or not 1 <= max_rows <= MAX_ROWS_LIMIT:
         raise ValueError(f"max_rows must be between 1 and {MAX_ROWS_LIMIT}, got {max_rows!r}")
     df = SAVED_QUERIES[name](spark, folder)
-    order = SAVED_QUERY_ORDER.get(name, [F.col(c).asc_nulls_first() for c in df.columns if _sortable(df, c)])
+    if name in SAVED_QUERY_ORDER:
+        order = SAVED_QUERY_ORDER[name]()
+    else:
+        order = [F.col(c).asc_nulls_first() for c in df.columns if _sortable(df, c)]
     from pyspark.sql import Window
 
     head = df.orderBy(*order).limit(max_rows + 1)
