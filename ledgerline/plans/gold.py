@@ -46,14 +46,14 @@ class Chain:
     """Lazily built stages of the model over one set of input tables.
 
     Stages are DataFrames built once per chain and shared by every query that needs them.
-    Stages named in `written` (by default the one-row-per-key `base`, which four later
-    steps read) are written once to the session's shared checkpoint folder and read back:
+    Stages named in `written` (by default the typed feed, which gap filling reads three
+    times, and the one-row-per-key `base`, which four later steps read) are written once to the session's shared checkpoint folder and read back:
     their consumers then scan a stored, column-pruned table instead of re-running the
     chain, and a lost executor re-reads files instead of recomputing from the raw feeds.
     Written stages are shared by chains over the same input folder in the same session.
     """
 
-    WRITTEN_DEFAULT = ("base",)
+    WRITTEN_DEFAULT = ("normalized", "base")
     _shared: dict[tuple, DataFrame] = {}
 
     def __init__(self, tables, cfg: ModelConfig | None = None, written: tuple[str, ...] | None = None):

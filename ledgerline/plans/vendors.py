@@ -44,17 +44,19 @@ def resolve_vendors(
         F.col("alias_name").alias("_alias_name"),
         F.col("canonical_vendor_name").alias("_alias_vendor"),
     )
+    # Rules depend on the text only, so they are matched once per distinct text and joined back.
+    texts = rows.select("_text").distinct()
     rule = first_matching_rule(
-        rows.select("transaction_key", "_text"),
+        texts,
         vendor_rules.where(F.col("enabled")).select("rule_id", "priority", "description_regex", "vendor_name", "enabled"),
-        "transaction_key", _vendor_rule_condition, order=["priority", "rule_id"], payload=["vendor_name"],
-    ).select("transaction_key", F.col("rule_id").alias("_vr_id"), F.col("vendor_name").alias("_vr_vendor"))
+        "_text", _vendor_rule_condition, order=["priority", "rule_id"], payload=["vendor_name"],
+    ).select("_text", F.col("rule_id").alias("_vr_id"), F.col("vendor_name").alias("_vr_vendor"))
 
     j = (
         rows.withColumn("_alias_probe", norm_key("inferred_vendor_name"))
         .join(override, "transaction_key", "left")
         .join(alias, F.col("_alias_probe") == F.col("_alias_key"), "left")
-        .join(rule, "transaction_key", "left")
+        .join(rule, "_text", "left")
     )
     placeholder = F.concat(
         F.lit(UNRESOLVED_PREFIX),
