@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.joins import small_side
 from ledgerline.llm.words import Words, hash_words, mix, slices
 from ledgerline.sources.sinks import cut_lineage
 
@@ -55,7 +56,7 @@ def contaminated_documents(
     hits = rows.mapInArrow(_find(present), "id long, place int, seed long").join(seeds.withColumnRenamed("place", "item_place"), "seed")
     aligned = hits.groupBy("id", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
     suspects = aligned.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "words", "shifts")).alias("items"))
-    overlaps = rows.join(suspects, "id").mapInArrow(
+    overlaps = rows.join(small_side(cut_lineage(suspects, "suspects")), "id").mapInArrow(
         _compare(min_words, mismatch_cost), "id long, item long, equal_words int, words int, word_start int"
     )
     best = overlaps.groupBy("id", "item").agg(F.max(F.struct("equal_words", "words", "word_start")).alias("best"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.joins import small_side
 from ledgerline.sources.sinks import cut_lineage
 
 #: Hashes are summed below this prime, so that sums stay within a long.
@@ -31,20 +32,16 @@ def duplicate_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str
     a null id are not looked at. Rows that repeat an id count as one document: a line counts as
     repeated only if it stands under another id or line number too.
     """
-    lines = (
-        documents.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-        .withColumn("words", F.split(F.trim(F.regexp_replace(F.lower("line"), r"\s+", " ")), " "))
-        .where(F.size("words") >= min_words)
-        .select("id", "line_no", "words", _line_hash("words").alias("line"))
-    )
+    rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
+    words = rows.select("id", F.posexplode(F.transform("lines", _words)).alias("line_no", "words")).where(F.size("words") >= min_words)
+    lines = cut_lineage(words.select("id", "line_no", F.xxhash64("words").alias("line"), _half_hashes("words").alias("halves")), "lines")
+    texts = rows.select("id", F.posexplode("lines").alias("line_no", "text"))
     at = F.struct("id", "line_no")
-    distinct = lines.groupBy("line").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.min(_half_hashes("words")).alias("halves"))
-    distinct = cut_lineage(distinct, "distinct-lines")
-    later = _one_word_apart(distinct, lines)
-    repeated = distinct.where("first <> last").select("line", "first").join(later.withColumn("near", F.lit(True)), "line", "full")
-    occurrences = lines.select("id", "line_no", "line").join(repeated, "line")
-    removed = occurrences.where(F.coalesce("near", F.lit(False)) | (at != F.col("first")))
+    distinct = lines.groupBy("line").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    repeated = distinct.where("first <> last").select("line", "first")
+    later = _one_word_apart(lines, texts).withColumn("near", F.lit(True))
+    gone = small_side(cut_lineage(repeated.join(later, "line", "full"), "repeated-lines"))
+    removed = lines.select("id", "line_no", "line").join(gone, "line").where(F.coalesce("near", F.lit(False)) | (at != F.col("first")))
     return removed.groupBy(F.col("id").alias(id_col)).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
 
 
@@ -54,16 +51,17 @@ def remove_duplicate_lines(documents: DataFrame, id_col: str = "doc_id", text_co
     All rows and other columns stay as they are, except a column removed_lines, which is
     replaced. A text that loses all its lines is empty; a null text stays null.
     """
-    found = duplicate_lines(documents, id_col, text_col, min_words)
+    found = small_side(cut_lineage(duplicate_lines(documents, id_col, text_col, min_words), "removed-lines"))
     kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (line, i) -> NOT array_contains(removed_lines, i)), '\\n')")
     joined = documents.drop("removed_lines").join(found, id_col, "left")
     text = F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(kept)
     return joined.withColumn(text_col, text).select(*documents.drop("removed_lines").columns, "removed_lines")
 
 
-def _line_hash(words: str) -> Column:
-    """128 bits, as two hashes with different first values."""
-    return F.struct(F.xxhash64(words), F.xxhash64(F.lit(1), words))
+def _words(text: Column) -> Column:
+    """Words of a line in lower case; white space of any kind parts them."""
+    plain = F.when(text.rlike(r"[\t\r\f\x0B]"), F.regexp_replace(text, r"\s", " ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(plain), " "), "")
 
 
 def _half_hashes(words: str) -> Column:
@@ -80,34 +78,35 @@ def _half_hashes(words: str) -> Column:
     return F.array(*halves(n), *halves(n - 1))
 
 
-def _one_word_apart(distinct: DataFrame, lines: DataFrame) -> DataFrame:
+def _one_word_apart(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct lines that have an earlier one at a distance of one word."""
-    half = distinct.select("line", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
-    candidates = half.join(shared, "half").select("line").distinct().join(distinct.select("line", "first"), "line")
-    found = candidates.select("line", "first.*").join(lines.select("id", "line_no", "words"), ["id", "line_no"])
-    found = found.select("line", F.struct("id", "line_no").alias("at"), "words").dropDuplicates(["line"])
-    found = cut_lineage(
-        found.withColumns(
-            {
-                "placed": F.expr(f"transform(words, (w, i) -> pmod(xxhash64(w, i), {PRIME}))"),
-                "loose": F.expr(f"transform(words, w -> pmod(xxhash64(w), {PRIME}))"),
-            }
-        ).withColumns({"placed_sum": _total("placed"), "loose_sum": _total("loose")}),
-        "line-candidates",
-    )
+    halves = lines.select("line", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
+    shared = small_side(cut_lineage(shared.select("half"), "shared-halves"))
+    candidates = lines.select("id", "line_no", "line", F.explode("halves").alias("half")).join(shared, "half")
+    candidates = candidates.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("at")).select("line", "at.*")
+    candidates = small_side(cut_lineage(candidates, "candidate-lines"))
+    found = texts.join(candidates, ["id", "line_no"]).select("line", F.struct("id", "line_no").alias("at"), "text").dropDuplicates(["line"])
+    found = cut_lineage(found.select("line", "at", _words(F.col("text")).alias("words")), "candidate-words")
     # same number of words: without the word in place i, both lines are the same
-    changed = found.select("line", "at", F.size("words").alias("n"), "placed_sum", F.posexplode("placed").alias("i", "word"))
-    changed = changed.select("line", "at", F.xxhash64("n", "i", F.expr(f"pmod(placed_sum - word, {PRIME})")).alias("variant"))
-    earliest = changed.groupBy("variant").agg(F.min("at").alias("before"), F.max("at").alias("last")).where("before < last")
-    changed = changed.join(earliest, "variant").where("before < at").select("line")
+    placed = found.select("line", "at", F.size("words").alias("n"), F.expr(f"transform(words, (w, i) -> pmod(xxhash64(w, i), {PRIME}))").alias("hashes"))
+    placed = placed.withColumn("sum", _total("hashes")).select("line", "at", "n", "sum", F.posexplode("hashes").alias("i", "word"))
+    placed = placed.select("line", "at", F.xxhash64("n", "i", F.expr(f"pmod(sum - word, {PRIME})")).alias("variant"))
+    earliest = placed.groupBy("variant").agg(F.min("at").alias("before"), F.max("at").alias("last")).where("before < last")
+    changed = placed.join(earliest, "variant").where("before < at").select("line")
     # one word more: without it, the longer line has the words of the shorter one; their order is checked
-    longer = found.select("line", "at", "words", F.size("words").alias("n"), "loose_sum", F.explode(F.array_distinct("loose")).alias("word"))
-    longer = longer.withColumn("variant", F.xxhash64(F.col("n") - 1, F.expr(f"pmod(loose_sum - word, {PRIME})")))
-    shorter = found.select(F.col("line").alias("short"), F.col("at").alias("short_at"), F.col("words").alias("short_words"), F.xxhash64(F.size("words"), "loose_sum").alias("variant"))
-    pairs = longer.join(shorter, "variant").withColumn("i", F.expr("int(array_position(zip_with(words, short_words, (a, b) -> a <=> b), false))"))
-    pairs = pairs.where("slice(words, i + 1, n) = slice(short_words, i, n)")
-    return changed.union(pairs.select(F.when(F.col("at") > F.col("short_at"), F.col("line")).otherwise(F.col("short")))).distinct()
+    loose = found.select("line", F.size("words").alias("n"), F.expr(f"transform(words, w -> pmod(xxhash64(w), {PRIME}))").alias("hashes"))
+    loose = loose.select("line", "n", _total("hashes").alias("sum"), "hashes")
+    longer = loose.select("line", "n", "sum", F.explode(F.array_distinct("hashes")).alias("word"))
+    longer = longer.select(F.col("line").alias("long"), F.xxhash64(F.col("n") - 1, F.expr(f"pmod(sum - word, {PRIME})")).alias("variant"))
+    pairs = longer.join(loose.select(F.col("line").alias("short"), F.xxhash64("n", "sum").alias("variant")), "variant")
+    for side in ("long", "short"):
+        pairs = pairs.join(found.select(F.col("line").alias(side), F.struct("at", "words").alias(f"{side}_line")), side)
+    first_other = "array_position(zip_with(long_line.words, short_line.words, (a, b) -> a <=> b), false)"
+    pairs = pairs.withColumn("i", F.expr(f"int({first_other})"))
+    pairs = pairs.where("slice(long_line.words, i + 1, size(long_line.words)) = slice(short_line.words, i, size(long_line.words))")
+    inserted = pairs.select(F.when(F.col("long_line.at") > F.col("short_line.at"), F.col("long")).otherwise(F.col("short")))
+    return changed.union(inserted).distinct()
 
 
 def _total(hashes: str) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components, pair_up_blocks, smallest_linked
+from ledgerline.llm.joins import small_side
 from ledgerline.llm.words import hash_words, mix, shingle_sets, slices
 from ledgerline.sources.sinks import cut_lineage
 
@@ -54,8 +55,8 @@ def near_duplicates(
     )
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     sets = linkable.groupBy("set_id").agg(F.min("id").alias("first_id"), F.any_value("keys").alias("keys"))
-    members = pair_up_blocks(_candidate_clusters(sets), ["cluster"], "id", block_rows)
-    full = members.join(rows, "id").mapInArrow(
+    members = small_side(cut_lineage(pair_up_blocks(_candidate_clusters(sets), ["cluster"], "id", block_rows), "members"))
+    full = rows.join(members, "id").mapInArrow(
         _shingle(shingle_words), "cluster long, first int, second int, block int, id long, shingles binary"
     )
     similar = full.groupBy("cluster", "first", "second").applyInArrow(_link(percent), "a long, b long")

@@ -9,9 +9,11 @@ offsets. Samples of the upper bits find the end of any document without reading
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,34 +79,81 @@ class EliasFano:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and joins nothing across it.
 
-    Such a tokenizer gives a word the same ids wherever it stands, so each distinct word is
-    encoded once and kept; at most most_words are kept at a time.
+    Such a tokenizer gives a word the same ids wherever it stands, so the ids of words are kept
+    once they are known: keys holds the sorted hashes of words, and the ids of word i are
+    ids[starts[i]:starts[i] + sizes[i]]. With more than most_words, only those of the texts at
+    hand stay.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000) -> None:
+    def __init__(self, path: str, most_words: int = 1_000_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
         self.most_words = most_words
-        self.known: dict[int, bytes] = {}
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of each text."""
         words = hash_words(texts, fold_case=False)
         keys, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.known) + len(keys) > self.most_words:
-            self.known = {}
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        new = np.flatnonzero(~self._known(keys))
         data = words.data.tobytes()
         spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-        found = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-        for i, encoding in zip(new, found, strict=True):
-            self.known[keys[i]] = np.array(encoding.ids, np.uint32).tobytes()
-        parts = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        ids, counts = take_runs(np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes, sizes, place)
+        self._learn(keys[new], [data[a:b].decode() for a, b in spans])
+        at = np.searchsorted(self.keys, keys)
+        ids, counts = take_runs(self.ids, self.starts[at], self.sizes[at], place)
         ends = np.concatenate([[0], np.cumsum(counts)])[words.bounds]
+        if len(self.keys) > self.most_words:
+            self.ids, self.sizes = take_runs(self.ids, self.starts[at], self.sizes[at], np.arange(len(at)))
+            self.keys, self.starts = keys, np.cumsum(self.sizes) - self.sizes
         return ids, np.diff(ends)
 
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self._encode_words(words)
+        starts = np.cumsum(sizes) - sizes + len(self.ids)
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.ids = keys[order], np.concatenate([self.ids, ids])
+        self.starts, self.sizes = np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
+
+    def _encode_words(self, words: list[str], group: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and the number of each.
+
+        Words of letters go in groups, which is faster. Each word has at least one id that ends
+        a word; if a group has as many of these as words, they part it. Otherwise, and for other
+        words, each is encoded alone.
+        """
+        sizes = np.zeros(len(words), np.int64)
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        plain = [i for i, word in enumerate(words) if word.isalpha()]
+        alone = [i for i, word in enumerate(words) if not word.isalpha()]
+        groups = [plain[i : i + group] for i in range(0, len(plain), group)]
+        joined = self.tokenizer.encode_batch_fast([" ".join([words[i] for i in g]) for g in groups], add_special_tokens=False)
+        for members, encoding in zip(groups, joined, strict=True):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(members):
+                sizes[members] = np.diff(ends, prepend=0)
+                found.append((np.array(members), ids))
+            else:
+                alone += members
+        single = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+        sizes[alone] = list(map(len, single))
+        found.append((np.array(alone, np.int64), np.fromiter(chain.from_iterable(single), np.uint32)))
+        order = np.concatenate([members for members, _ in found])
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return take_runs(np.concatenate([ids for _, ids in found]), starts, sizes, np.arange(len(words)))[0], sizes
+
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs values[starts[p]:starts[p] + sizes[p]] for each p in place, joined, and their sizes."""

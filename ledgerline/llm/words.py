@@ -126,7 +126,7 @@ def shingle_sets(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(owners[new], np.arange(len(counts) + 1))
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about size bytes of the text column, one row at least."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths) // size
