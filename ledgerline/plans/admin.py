@@ -52,11 +52,11 @@ def seed_rules(target: DataFrame, seed: DataFrame, key: str, seed_note: str) ->
     """
     cols = target.columns
     s = seed.select(*cols)
-    t_note = target.select(key, F.col("notes").alias("_t_notes"))
+    t_note = target.select(key, F.col("notes").alias("_t_notes"), F.lit(True).alias("_stored"))
     s = s.join(t_note, key, "left")
     new_or_seeded = s.where(
-        (F.col("_t_notes") == seed_note) | F.col("_t_notes").isNull()
-    ).drop("_t_notes")
+        (F.col("_t_notes") == seed_note) | F.col("_stored").isNull()
+    ).drop("_t_notes", "_stored")
     untouched = target.join(new_or_seeded.select(key), key, "left_anti")
     return untouched.unionByName(new_or_seeded).select(*cols)
 

@@ -115,10 +115,13 @@ def deduplicate(classified: DataFrame) -> DataFrame:
     """One row per transaction key: latest date_added, then date, then transaction id.
 
     Null sorts lowest; remaining columns break ties so the pick is deterministic.
-    `n_delivered` counts the rows that carried the key. Applying it again changes nothing
-    but the count column, which it leaves out on re-entry.
+    `n_delivered` counts the rows that carried the key; rows that have a count already bring
+    it along, so applying this again changes nothing.
     """
-    base = classified.drop("n_delivered") if "n_delivered" in classified.columns else classified
-    return latest_per_key(
-        base, ["transaction_key"], ["date_added", "transaction_date", "transaction_id"], count_as="n_delivered"
-    )
+    order = ["date_added", "transaction_date", "transaction_id"]
+    if "n_delivered" not in classified.columns:
+        return latest_per_key(classified, ["transaction_key"], order, count_as="n_delivered")
+    delivered = classified.groupBy("transaction_key").agg(F.sum("n_delivered").alias("n_delivered"))
+    latest = latest_per_key(classified.drop("n_delivered"), ["transaction_key"], order).withColumnRenamed("transaction_key", "_key")
+    joined = latest.join(delivered, latest["_key"].eqNullSafe(delivered["transaction_key"]))
+    return joined.select(*classified.columns)

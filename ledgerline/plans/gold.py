@@ -26,7 +26,7 @@ from ledgerline.operators.matching import band_join, mutually_unique
 from ledgerline.plans import classify as cl
 from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
-from ledgerline.sources.sinks import cut_lineage
+from ledgerline.sources.sinks import cut_lineage, files_state
 from ledgerline.plans.flow import FlowConfig, flow_confidence, flow_measures, flow_reason, flow_type
 
 # Days apart the two legs of a transfer may post.
@@ -50,7 +50,7 @@ class Chain:
     times, and the one-row-per-key `base`, which four later steps read) are written once to the session's shared checkpoint folder and read back:
     their consumers then scan a stored, column-pruned table instead of re-running the
     chain, and a lost executor re-reads files instead of recomputing from the raw feeds.
-    Written stages are shared by chains over the same input folder in the same session.
+    Written stages are shared by chains over the same, unchanged input files in one session.
     """
 
     WRITTEN_DEFAULT = ("normalized", "base")
@@ -67,7 +67,9 @@ class Chain:
             return self._memo[name]
         if name in self.written:
             spark = self.t.spark
-            key = (spark.sparkContext.applicationId, getattr(self.t, "base_dir", id(self.t)), repr(self.cfg), name)
+            base_dir = getattr(self.t, "base_dir", None)
+            state = files_state(spark, base_dir) if base_dir else id(self.t)
+            key = (spark.sparkContext.applicationId, base_dir, state, repr(self.cfg), name)
             df = Chain._shared.get(key)
             if df is None:
                 df = cut_lineage(fn(), f"stage-{name}")

@@ -167,7 +167,7 @@ def income_for_range(
         & F.col("transaction_date").between(_date(start), _date(end))
     )
     ledger = rows.groupBy(F.col("flow_type").alias("income_source")).agg(
-        F.round(F.sum(F.abs("amount")), CENTS).cast("decimal(28,2)").alias("total"),
+        F.round(F.sum("flow_income_amount"), CENTS).cast("decimal(28,2)").alias("total"),
         F.count(F.lit(1)).alias("transactions"),
     ).withColumn("origin", F.lit("ledger"))
     if manual_income is None:
@@ -187,12 +187,13 @@ def silent_vendors(gold: DataFrame, as_of: dt.date, min_months: int = 6, quiet_d
     since = F.add_months(_date(as_of), -12)
     monthly = gold.where((F.col("flow_type") == "expense") & (F.col("transaction_date") >= since)).groupBy(
         "vendor_name", F.trunc("transaction_date", "month").alias("month")
-    ).agg(F.avg(F.abs("amount")).alias("avg_amount"))
+    ).agg(F.avg(F.abs("amount")).alias("avg_amount"), F.max("transaction_date").alias("last_date"))
     g = monthly.groupBy("vendor_name").agg(
         F.count(F.lit(1)).alias("months_billed"),
         F.round(F.avg("avg_amount"), CENTS).cast("decimal(28,2)").alias("typical_amount"),
         F.max("month").alias("last_month_billed"),
-    ).withColumn("days_since", F.datediff(_date(as_of), "last_month_billed"))
+        F.datediff(_date(as_of), F.max("last_date")).alias("days_since"),
+    )
     return g.where((F.col("months_billed") >= min_months) & (F.col("days_since") > quiet_days))
 
 
@@ -219,7 +220,7 @@ def amortized_spending(gold: DataFrame, schedule: DataFrame) -> DataFrame:
     Slices are unrounded doubles so they add back up to each payment's spend.
     """
     s = schedule.where(F.col("enabled"))
-    j = s.join(gold.select("transaction_key", "spend_amount", "vendor_name"), "transaction_key", "inner")
+    j = s.join(gold.select("transaction_key", "flow_expense_amount", "vendor_name"), "transaction_key", "inner")
     start = F.trunc("start_date", "month")
     span = (
         (F.year("end_date") - F.year("start_date")) * 12 + (F.month("end_date") - F.month("start_date")) + 1
@@ -229,8 +230,8 @@ def amortized_spending(gold: DataFrame, schedule: DataFrame) -> DataFrame:
     )
     return out.select(
         "amortization_id", "transaction_key", "label", "vendor_name", "month", "span_months",
-        (F.col("spend_amount").cast("double") / F.col("span_months")).alias("amortized_amount"),
-        F.col("spend_amount").alias("payment_spend"),
+        (F.col("flow_expense_amount").cast("double") / F.col("span_months")).alias("amortized_amount"),
+        F.col("flow_expense_amount").alias("payment_spend"),
     )
 
 
@@ -334,89 +335,64 @@ def category_mappings(category_aliases: DataFrame, catalog: DataFrame) -> DataFr
 
 
 def vendor_category_candidates(
-    gold: DataFrame, matches: DataFrame, vendor_category_map: DataFrame, catalog: DataFrame, top: int = 300,
-    min_prefix: int = 6,
+    gold: DataFrame, matches: DataFrame, vendor_category_map: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """Suggested vendor-to-category map entries for expense vendors not decided deliberately.
+    """Every expense vendor that no map entry, rule or correction categorises, with a proposal.
 
-    Running share of unreviewed spend, reviewed-export category votes, current category votes,
-    variant-of detection (the longest already-mapped vendor key that prefixes this vendor's key,
-    at least `min_prefix` characters) and a suggested action. The prefix join is blocked on the
-    first `min_prefix` characters of the key, an equi-join, so it never compares all pairs.
+    `export_category` is the category that most matched export rows of the vendor carry.
+    `variant_of` is the mapped vendor whose name, as letters and digits, is the longest proper
+    beginning of this vendor's. `share_so_far` is the part of the spend that is covered by
+    mapping this vendor and all with more spend. `proposal` says what to do: `use alias`,
+    `map as exported`, `map by hand`, or `leave` for vendors seen once.
     """
-    undecided = gold.where(
+    open_rows = gold.where(
         (F.col("flow_type") == "expense")
-        & F.col("vendor_name").isNotNull()
-        & ~F.col("vendor_name").startswith("Unresolved Vendor ")
         & F.col("classification_source").isin("source", "aux:reviewed", "uncategorized")
+        & ~F.col("vendor_name").startswith("Unresolved Vendor ")
     )
-    ev = undecided.groupBy("vendor_name").agg(
-        F.count(F.lit(1)).alias("txns"),
-        F.round(F.sum("spend_amount"), CENTS).cast("decimal(28,2)").alias("spend"),
+    vendors = open_rows.groupBy("vendor_name").agg(
+        F.count("*").alias("transactions"),
+        F.sum("spend_amount").cast("decimal(28,2)").alias("spend"),
         F.max("transaction_date").alias("last_seen"),
-        F.array_join(F.sort_array(F.collect_set("classification_source")), ",").alias("source"),
     )
-    active = catalog.where(F.col("active"))
-    votes = (
+    names = catalog.where("active AND category_id <> 'unclassified'").select("category_id", "category_name")
+    exported = (
         matches.join(gold.select("transaction_key", "vendor_name"), "transaction_key")
-        .join(active.select(F.col("category_id").alias("aux_category_id"), "category_name"), "aux_category_id")
-        .where(F.col("aux_category_id") != "unclassified")
-        .groupBy("vendor_name", "aux_category_id", "category_name")
-        .agg(F.count(F.lit(1)).alias("votes"))
-        .groupBy("vendor_name")
-        .agg(F.min(F.struct((-F.col("votes")).alias("k"), "category_name", "aux_category_id")).alias("_v"))
-        .select("vendor_name", F.col("_v.category_name").alias("vote_category"),
-                F.col("_v.aux_category_id").alias("vote_category_id"), (-F.col("_v.k")).alias("vote_count"))
-    )
-    current = (
-        gold.where((F.col("flow_type") == "expense") & F.col("canonical_category").isNotNull())
-        .groupBy("vendor_name", "canonical_category").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("vendor_name")
-        .agg(F.min(F.struct((-F.col("n")).alias("k"), "canonical_category")).alias("_c"))
-        .select("vendor_name", F.col("_c.canonical_category").alias("current_category"))
-    )
-    cur_ids = active.select(F.col("category_name").alias("current_category"), F.col("category_id").alias("cur_id"))
-    mapped = vendor_category_map.where(F.col("enabled")).select(
-        F.col("vendor_name").alias("mapped_name"), norm_key("vendor_name").alias("mapped_key")
-    ).distinct().where(F.length("mapped_key") >= min_prefix)
-    keyed = ev.withColumn("_vkey", norm_key("vendor_name"))
-    prefix = keyed.select("vendor_name", "_vkey").join(
-        mapped,
-        (F.substring("_vkey", 1, min_prefix) == F.substring("mapped_key", 1, min_prefix))
-        & F.col("_vkey").startswith(F.col("mapped_key"))
-        & (F.col("_vkey") != F.col("mapped_key")),
-        "inner",
-    ).groupBy("vendor_name").agg(
-        F.max(F.struct(F.length("mapped_key").alias("l"), "mapped_name")).alias("_m")
-    ).select("vendor_name", F.col("_m.mapped_name").alias("variant_of"))
-    ranked = keyed.orderBy(F.col("spend").desc(), "vendor_name").limit(top)
-    j = ranked.join(votes, "vendor_name", "left").join(current, "vendor_name", "left").join(
-        cur_ids, "current_category", "left"
-    ).join(prefix, "vendor_name", "left")
-    all_spend = ev.agg(F.sum("spend").alias("all_spend"))
-    j = j.join(F.broadcast(all_spend), how="inner")
-    order = Window.orderBy(F.col("spend").desc(), "vendor_name")
-    action = (
-        F.when(F.col("variant_of").isNotNull(), F.concat(F.lit('ALIAS to "'), F.col("variant_of"), F.lit('"')))
-        .when((F.col("source") == "aux:reviewed") & (F.col("txns") >= 2), "promote to vendor_map")
-        .when(F.col("source") == "aux:reviewed", "leave (reviewed, one-off)")
-        .when(F.col("current_category") == "Unclassified", "SUSPECT - verify before trusting")
-        .when(F.col("txns") >= 2, "map (recurring merchant)")
-        .when(F.col("spend") >= 500, "review this transaction (one-off, large)")
-        .otherwise("accept or catch by rule (one-off, small)")
+        .groupBy("vendor_name", F.col("aux_category_id").alias("category_id")).agg(F.count("*").alias("rows"))
+        .join(F.broadcast(names), "category_id")
+        .groupBy("vendor_name").agg(F.max_by("category_name", F.struct("rows", "category_name")).alias("export_category"))
     )
-    return j.select(
-        F.row_number().over(order).alias("rank"),
-        "vendor_name", "source", "txns", "spend",
-        F.round(F.sum("spend").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.col("all_spend") * 100, 1)
-        .cast("double").alias("running_pct_of_unreviewed_spend"),
-        F.coalesce("vote_category_id", "cur_id").alias("suggested_category_id"),
-        F.coalesce("vote_category", "current_category").alias("suggested_category"),
-        F.when(F.col("vote_category").isNotNull(), F.concat(F.lit("reviewed export x"), F.col("vote_count")))
-        .otherwise("current (no export evidence)").alias("suggestion_basis"),
-        "current_category",
-        (F.col("vote_category").isNotNull() & F.col("current_category").isNotNull()
-         & (F.col("vote_category") != F.col("current_category"))).alias("disagrees"),
-        action.alias("suggested_action"),
-        "last_seen",
+    mapped = vendor_category_map.where("enabled").select(
+        norm_key("vendor_name").alias("start"), F.col("vendor_name").alias("mapped_name")
+    )
+    key = norm_key("vendor_name")
+    starts = vendors.where(F.length(key) > 1).select(
+        "vendor_name", key.alias("key"), F.explode(F.sequence(F.lit(1), F.length(key) - 1)).alias("length")
     )
+    variants = starts.withColumn("start", F.expr("left(key, length)")).join(mapped, "start").groupBy("vendor_name").agg(
+        F.max_by("mapped_name", F.struct("length", "mapped_name")).alias("variant_of")
+    )
+    # running sums within bands of similar spend, on top of the sums of the bands above
+    band = F.floor(F.log2(F.greatest(F.col("spend").cast("double"), F.lit(1.0))) * 8)
+    banded = vendors.withColumn("band", band)
+    above = Window.orderBy(F.desc("band"))
+    bands = banded.groupBy("band").agg(F.sum("spend").alias("band_spend")).select(
+        "band",
+        (F.sum("band_spend").over(above) - F.col("band_spend")).alias("spend_above"),
+        F.sum("band_spend").over(Window.partitionBy()).alias("all_spend"),
+    )
+    within = Window.partitionBy("band").orderBy(F.desc("spend"), "vendor_name").rowsBetween(Window.unboundedPreceding, 0)
+    shares = banded.join(F.broadcast(bands), "band").withColumn(
+        "share_so_far", F.try_divide((F.col("spend_above") + F.sum("spend").over(within)).cast("double"), F.col("all_spend").cast("double"))
+    )
+    proposal = (
+        F.when(F.col("variant_of").isNotNull(), "use alias")
+        .when(F.col("transactions") == 1, "leave")
+        .when(F.col("export_category").isNotNull(), "map as exported")
+        .otherwise("map by hand")
+    )
+    return shares.join(exported, "vendor_name", "left").join(variants, "vendor_name", "left").select(
+        "vendor_name", "transactions", "spend", "share_so_far", "last_seen", "export_category", "variant_of",
+        proposal.alias("proposal"),
+    )
+

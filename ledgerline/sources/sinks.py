@@ -47,6 +47,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def files_state(spark: SparkSession, path: str) -> int:
+    """A number that changes when files under a folder are added, removed or written again."""
+    fs, p, _ = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -50,7 +50,7 @@ def test_dedup_is_idempotent(spark):
     twice = cl.deduplicate(once)
     got = {r.transaction_key: (r.description, r.n_delivered) for r in once.collect()}
     assert got == {"k1": ("b", 3), "k2": ("d", 2)}
-    assert sorted(map(tuple, once.drop("n_delivered").collect())) == sorted(map(tuple, twice.drop("n_delivered").collect()))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
 def test_band_join_finds_each_pair_once(spark):
@@ -73,7 +73,7 @@ def test_mutually_unique_is_symmetric(spark):
 def test_amortized_slices_conserve_totals(spark):
     gold = spark.createDataFrame(
         [("t1", Decimal("1000.00"), "V"), ("t2", Decimal("10.00"), "W")],
-        "transaction_key string, spend_amount decimal(18,2), vendor_name string",
+        "transaction_key string, flow_expense_amount decimal(18,2), vendor_name string",
     )
     sched = spark.createDataFrame(
         [("a1", "t1", dt.date(2025, 11, 15), dt.date(2027, 1, 3), "span", True),
