@@ -28,7 +28,7 @@ SCRIPTS = [
     (0x0B80, "Tamil"), (0x0C00, None), (0x0E00, "Thai"), (0x0E80, None), (0x10A0, "Georgian"), (0x1100, "Hangul"),
     (0x1200, None), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, None), (0x3040, "Kana"), (0x3100, None),
     (0x3400, "Han"), (0xA000, None), (0xAC00, "Hangul"), (0xD7B0, None), (0xF900, "Han"), (0xFB00, None),
-]
+]
 GRAMS = 1 << 15
 #: Words are labelled in blocks of this length; the step from one block to the next has no penalty.
 BLOCK_WORDS = 4096
