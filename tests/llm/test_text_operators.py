@@ -20,7 +20,7 @@ from ledgerline.llm.language_id import identify_languages, train_language_model
 from ledgerline.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.passage_dedup import repeated_passages
-from ledgerline.llm.piece_encoding import decode_documents, encode_documents
+from ledgerline.llm.piece_encoding import SPACE, WORD, decode_documents, encode_documents, split_words
 from ledgerline.llm.token_files import EliasFano, read_document, token_index, write_token_files
 
 ODD = [None, "", " ", "\n\n", "one", "Zwei\tWörter", "🙂 ok", "x" * 700, "a  b   c d é", "<unk> </s> \\"]
@@ -144,3 +144,9 @@ def test_empty_tables(spark, tokenizers):
         contaminated_documents(none, none.withColumnRenamed("doc_id", "item_id")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_fast_split_gives_the_words_of_the_pattern():
+    texts = ["a b", "a  b", " a", "a ", "a \nb", "\n", "\n\n a", "a\0b", f"{SPACE}x y", " ", "x" * 256, "x" * 600 + " y", "\ta b\r\n c", "é ü\n日本 語"]
+    assert [split_words(t) for t in texts] == [WORD.findall(SPACE + t.replace(" ", SPACE)) for t in texts]
+    assert split_words(None) == split_words("") == []
