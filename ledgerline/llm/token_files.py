@@ -207,7 +207,7 @@ def _write(folder: str, tokenizer_path: str, end_id: int) -> Callable[[Iterator[
         part = TaskContext.get().partitionId()
         out, doc_ids, counts = None, [], []
         for batch in batches:
-            for texts in slices(batch, "text"):
+            for texts in slices(batch, "text", 1 << 21):
                 if out is None:
                     out, name = create_file(folder, f"{part:06d}")
                 ids, sizes = encoder.encode(texts.column("text"))

@@ -7,6 +7,7 @@ is a few array operations a byte and no Python object is made for a word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -126,11 +127,18 @@ def shingle_sets(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(owners[new], np.arange(len(counts) + 1))
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about size bytes of the text column, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about size bytes of the text column, one row at least.
+
+    After the last part, free memory goes back to the system: Spark keeps its Python processes
+    from task to task, and what they hold adds up beside the executor's own memory.
+    """
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(lengths)]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU library has it
+        trim(0)
