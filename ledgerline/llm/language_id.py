@@ -185,7 +185,7 @@ def _identify(shared, penalty: float) -> Callable[[Iterator[pa.RecordBatch]], It
         names = np.array([*model.languages, UNKNOWN], object)
         count = len(model.languages)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 23):
+            for part in slices(batch, "text", 1 << 21):
                 words = hash_words(part.column("text"))
                 known = vocabulary(words)
                 scores = np.zeros((len(known.sizes), max(1, count)), np.float32)
