@@ -1,18 +1,18 @@
 """Flow typing: what a money movement is, independent of its spending category.
 
-Three ordered lattices assign flow_type, flow_reason and flow_confidence. They
-are deliberately not aligned (the reason lattice tests payroll before the
-export-income and paycheck branches; the confidence lattice has no wallet
-branch), so they are three separate CASE expressions built from one config.
-Vendor lists and patterns are parameters: a household's payroll sources and
-wallets are data, not code.
+Several things speak for a flow: the words of the description, the label of the second export,
+the category, an opposite movement on another account, or only the direction. Each is a Signal
+that says what money coming in and money going out would mean, and how far it can be trusted.
+
+The first signal that holds decides the type. The reason is the most trusted signal that agrees
+with the type, and the confidence is that trust, lowered if another signal speaks for another type.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Flow types a reviewer may suggest; manual overrides may also use capital_proceeds.
@@ -21,179 +21,85 @@ FLOW_TYPES = [
     "credit_card_payment", "investment_activity", "cash_withdrawal", "adjustment", "needs_review",
 ]
 
+LEAST_CONFIDENCE = 0.25
+
 
 @dataclass(frozen=True)
 class FlowConfig:
-    """Vendors and description patterns the flow lattices consult.
+    """Names and words of a household's own ledger; patterns meet the lower-cased description."""
 
-    Patterns are matched against the lower-cased description text.
-    """
-
-    # Recurring family or trust distributions that count as earned income when received.
-    distribution_vendors: tuple[str, ...] = ("Cedar Royalty Trust",)
-    # Wallet funding rows: the itemised wallet feed carries the real spending.
+    # Payments to these only fill a wallet, whose own feed lists what was bought.
     wallet_vendors: tuple[str, ...] = ("Pocketpay",)
-    # Employers whose inflows are payroll even when the text does not say so.
-    payroll_vendors: tuple[str, ...] = ("Tern Analytics",)
-    # Vendors whose income-kind inflows are investment income.
-    investment_income_vendors: tuple[str, ...] = ("Bank Interest", "Dividends")
-    # Account-name prefix (upper case) of brokerage accounts.
-    brokerage_prefix: str = "BROKERAGE"
-    # Cash deposits and checks, which move money rather than earn or spend it.
-    deposit_pattern: str = (
-        "mobile deposit|remote online deposit|deposit id|check issued|expanded bank deposit|^deposit$"
-    )
-    # Investment income wording.
-    investment_income_pattern: str = "dividend|interest payment|sweep interest"
-    # Buying, selling and sweeping securities.
-    investment_activity_pattern: str = (
-        "buystock|sellstock|dividend reinvestment|money mkt|money market|bank deposit sweep|"
-        "investment purchase|mandatory merger|reverse split|split eff|deposit from"
-    )
-    # Payroll wording.
-    payroll_pattern: str = "payroll"
-    # Refund or reimbursement wording on income-kind inflows.
-    refund_pattern: str = "refund|credit recd|reimburse"
-    # Card payment wording on transfer-kind rows.
-    card_payment_pattern: str = "payment thank|autopay|online payment|card online payment"
-    # Cash machine withdrawals.
-    atm_pattern: str = "atm withdraw"
-    # Deposits or checks that landed in the unclassified bucket.
-    unclassified_deposit_pattern: str = "mobile deposit|deposit id|check issued"
-    extra: dict = field(default_factory=dict)
-
-
-def _in(col: Column, values: tuple[str, ...]) -> Column:
-    return col.isin(list(values)) if values else F.lit(False)
-
-
-class _Facts:
-    """Named predicates shared by the three lattices."""
-
-    def __init__(self, cfg: FlowConfig):
+    wages: str = r"\bpayroll\b|trust distribution"
+    returns: str = r"^dividend|^interest\b"
+    card_bill: str = r"payment to card|payment - thank you"
+    own_accounts: str = r"^online transfer (to|from)\b|\bsweep$"
+    securities: str = r"\bsecurities\b"
+    cash: str = r"\batm\b|cash withdrawal"
+    checks: str = r"^mobile deposit"
+
+
+@dataclass(frozen=True)
+class Signal:
+    """What money in and money out mean if the condition holds; None where it says nothing."""
+
+    reason: str
+    holds: Column
+    money_in: str | None
+    money_out: str | None
+    trust: float
+
+    def meaning(self) -> Column:
         amount = F.col("amount")
-        d = F.col("flow_description")
-        vendor = F.col("vendor_name")
-        kind = F.col("category_kind")
-        cat = F.col("category_id")
-        aux_type = F.col("flow_evidence_aux_type")
-        self.zero = amount == 0
-        self.pos = amount > 0
-        self.neg = amount < 0
-        self.distribution = _in(vendor, cfg.distribution_vendors) & self.pos
-        self.wallet = _in(vendor, cfg.wallet_vendors)
-        self.brokerage_cash = F.upper(F.col("account_name")).startswith(cfg.brokerage_prefix) & d.rlike(
-            cfg.deposit_pattern
-        )
-        self.aux_regular = aux_type == "regular"
-        self.aux_transfer = aux_type == "internal transfer"
-        self.aux_income = aux_type == "income"
-        self.investment_income = self.pos & (
-            d.rlike(cfg.investment_income_pattern) | ((kind == "income") & _in(vendor, cfg.investment_income_vendors))
-        )
-        self.investment_activity = d.rlike(cfg.investment_activity_pattern)
-        self.payroll = _in(vendor, cfg.payroll_vendors) | d.rlike(cfg.payroll_pattern)
-        self.paycheck = cat == "paycheck"
-        self.interest = (cat == "interest_income") & self.pos
-        self.income_kind = kind == "income"
-        self.transfer_kind = kind == "transfer"
-        self.expense_kind = kind == "expense"
-        self.refund_text = d.rlike(cfg.refund_pattern)
-        self.card_payment = d.rlike(cfg.card_payment_pattern)
-        self.paired = F.col("paired_transaction_key").isNotNull()
-        self.atm = d.rlike(cfg.atm_pattern)
-        self.deposit = d.rlike(cfg.deposit_pattern)
-        self.unclassified_deposit = (cat == "unclassified") & d.rlike(cfg.unclassified_deposit_pattern)
-
-
-def flow_type(cfg: FlowConfig = FlowConfig()) -> Column:
-    f = _Facts(cfg)
-    return (
-        F.when(f.zero, "adjustment")
-        .when(f.distribution, "earned_income")
-        .when(f.wallet, "internal_transfer")
-        .when(f.brokerage_cash, "internal_transfer")
-        .when(f.aux_regular & f.neg, "expense")
-        .when(f.aux_regular & f.pos, "refund_reimbursement")
-        .when(f.aux_transfer, "internal_transfer")
-        .when(f.investment_income, "investment_income")
-        .when(f.investment_activity, "investment_activity")
-        .when(f.aux_income & f.payroll, "earned_income")
-        .when(f.aux_income, "needs_review")
-        .when(f.paycheck & f.payroll, "earned_income")
-        .when(f.paycheck, "refund_reimbursement")
-        .when(f.interest, "investment_income")
-        .when(f.income_kind & f.neg, "expense")
-        .when(f.income_kind & f.pos & f.refund_text, "refund_reimbursement")
-        .when(f.income_kind & f.pos, "needs_review")
-        .when(f.transfer_kind & f.card_payment, "credit_card_payment")
-        .when(f.transfer_kind & f.paired, "internal_transfer")
-        .when(f.transfer_kind & f.atm, "cash_withdrawal")
-        .when(f.transfer_kind & f.neg, "expense")
-        .when(f.transfer_kind & f.pos & ~f.deposit, "refund_reimbursement")
-        .when(f.transfer_kind, "needs_review")
-        .when(f.expense_kind & f.pos & f.unclassified_deposit, "needs_review")
-        .when(f.expense_kind & f.pos, "refund_reimbursement")
-        .when(f.neg, "expense")
-        .otherwise("needs_review")
-    )
-
-
-def flow_reason(cfg: FlowConfig = FlowConfig()) -> Column:
-    f = _Facts(cfg)
-    return (
-        F.when(f.zero, "zero_amount")
-        .when(f.distribution, "configured_distribution")
-        .when(f.wallet, "wallet_funding")
-        .when(f.brokerage_cash, "brokerage_cash_movement")
-        .when(f.aux_regular, "aux_regular_direction")
-        .when(f.aux_transfer, "aux_internal_transfer")
-        .when(f.investment_income, "investment_income_description")
-        .when(f.investment_activity, "investment_activity_description")
-        .when(f.payroll, "known_payroll_source")
-        .when(f.aux_income, "aux_income_needs_subtype")
-        .when(f.paycheck, "nonpayroll_inflow_in_paycheck_category")
-        .when(f.interest, "interest_category_inflow")
-        .when(f.income_kind & f.neg, "income_category_outflow")
-        .when(f.income_kind & f.pos & f.refund_text, "refund_or_reimbursement_description")
-        .when(f.income_kind, "income_category_needs_subtype")
-        .when(f.transfer_kind & f.card_payment, "credit_card_payment_description")
-        .when(f.transfer_kind & f.paired, "unique_opposite_account_pair")
-        .when(f.transfer_kind & f.atm, "cash_withdrawal_description")
-        .when(f.transfer_kind & f.neg, "unpaired_transfer_outflow")
-        .when(f.transfer_kind & f.pos & ~f.deposit, "unpaired_person_to_person_inflow")
-        .when(f.transfer_kind, "unpaired_transfer_inflow")
-        .when(f.expense_kind & f.pos & f.unclassified_deposit, "unclassified_deposit_or_check")
-        .when(f.expense_kind & f.pos, "expense_category_inflow")
-        .when(f.neg, "outflow_default")
-        .otherwise("insufficient_evidence")
-    )
-
-
-def flow_confidence(cfg: FlowConfig = FlowConfig()) -> Column:
-    f = _Facts(cfg)
-
-    def v(x: float) -> Column:
-        return F.lit(x).cast("double")
-
-    return (
-        F.when(f.zero, v(1.00))
-        .when(f.distribution, v(0.99))
-        .when(f.brokerage_cash, v(0.99))
-        .when(f.aux_regular | f.aux_transfer, v(0.99))
-        .when(f.investment_income, v(0.98))
-        .when(f.investment_activity, v(0.98))
-        .when(f.payroll, v(0.98))
-        .when(f.transfer_kind & f.card_payment, v(0.98))
-        .when(f.transfer_kind & f.paired, v(0.95))
-        .when(f.transfer_kind & f.pos & ~f.deposit, v(0.80))
-        .when(f.expense_kind & f.neg, v(0.90))
-        .when(f.expense_kind & f.pos & (F.coalesce(F.col("category_id"), F.lit("")) != "unclassified"), v(0.90))
-        .when(f.interest, v(0.90))
-        .when(f.paycheck, v(0.85))
-        .when(f.transfer_kind & f.neg, v(0.75))
-        .otherwise(v(0.25))
-    )
+        return F.when(self.holds & (amount > 0), F.lit(self.money_in)).when(self.holds & (amount < 0), F.lit(self.money_out))
+
+
+def _signals(cfg: FlowConfig) -> list[Signal]:
+    """All signals, those that decide first at the top."""
+    text, category, kind = F.col("flow_description"), F.col("category_id"), F.col("category_kind")
+    label = F.col("flow_evidence_aux_type")
+    wallet = F.col("vendor_name").isin(*cfg.wallet_vendors)
+    return [
+        Signal("fills_wallet", wallet, "internal_transfer", "internal_transfer", 0.95),
+        Signal("text_card_bill", text.rlike(cfg.card_bill), "credit_card_payment", "credit_card_payment", 0.95),
+        Signal("label_transfer", label == "internal transfer", "internal_transfer", "internal_transfer", 0.9),
+        Signal("label_purchase", label == "regular", "refund_reimbursement", "expense", 0.95),
+        Signal("text_wages", text.rlike(cfg.wages), "earned_income", "earned_income", 0.95),
+        Signal("text_returns", text.rlike(cfg.returns), "investment_income", "investment_income", 0.95),
+        Signal("text_securities", text.rlike(cfg.securities), "investment_activity", "investment_activity", 0.9),
+        Signal("text_cash", text.rlike(cfg.cash), None, "cash_withdrawal", 0.9),
+        Signal("opposite_leg", F.col("paired_transaction_key").isNotNull(), "internal_transfer", "internal_transfer", 0.95),
+        Signal("text_own_accounts", text.rlike(cfg.own_accounts), "internal_transfer", "internal_transfer", 0.85),
+        Signal("text_check", text.rlike(cfg.checks), "needs_review", None, 0.4),
+        Signal("category_returns", category.isin("interest_income", "dividends"), "investment_income", "investment_income", 0.85),
+        Signal("category_refund", category == "refunds", "refund_reimbursement", "expense", 0.85),
+        Signal("category_card", category == "credit_card_payment", "credit_card_payment", "credit_card_payment", 0.85),
+        Signal("category_transfer", kind == "transfer", "needs_review", "needs_review", 0.4),
+        Signal("category_income", kind == "income", "needs_review", "needs_review", 0.4),
+        Signal("category_spending", (kind == "expense") & (category != "unclassified"), "refund_reimbursement", "expense", 0.9),
+        Signal("direction_only", F.lit(True), "needs_review", "expense", 0.5),
+    ]
+
+
+def add_flows(rows: DataFrame, cfg: FlowConfig = FlowConfig()) -> DataFrame:
+    """Add flow_type, flow_reason and flow_confidence to rows with a lower-cased flow_description.
+
+    An amount of zero moves nothing and is an adjustment; a row without an amount needs review.
+    The confidence goes from LEAST_CONFIDENCE to 1; a contrary signal costs a tenth of its trust.
+    """
+    said = F.array(*[F.struct(F.lit(s.trust).alias("trust"), F.lit(s.reason).alias("reason"), s.meaning().alias("flow")) for s in _signals(cfg)])
+    rows = rows.withColumn("_said", F.filter(said, lambda s: s["flow"].isNotNull()))
+    still = F.col("amount") == 0
+    first = F.coalesce(F.get("_said", F.lit(0))["flow"], F.lit("needs_review"))
+    rows = rows.withColumn("flow_type", F.when(still, "adjustment").otherwise(first))
+    rows = rows.withColumn("_for", F.array_max(F.filter("_said", lambda s: s["flow"] == F.col("flow_type"))))
+    contrary = F.filter("_said", lambda s: ~s["flow"].isin("needs_review") & (s["flow"] != F.col("flow_type")))
+    against = F.coalesce(F.array_max(contrary)["trust"], F.lit(0.0))
+    score = F.greatest(F.lit(LEAST_CONFIDENCE), F.round(F.col("_for.trust") - against / 10, 2))
+    return rows.withColumns({
+        "flow_reason": F.when(still, "no_money_moved").otherwise(F.coalesce("_for.reason", F.lit("no_amount"))),
+        "flow_confidence": F.when(still, 1.0).otherwise(score),
+    }).drop("_said", "_for")
 
 
 def flow_measures(flow_col: str = "flow_type", amount_col: str = "amount") -> list[Column]:

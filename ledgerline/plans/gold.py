@@ -27,7 +27,7 @@ from ledgerline.plans import classify as cl
 from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
 from ledgerline.sources.sinks import cut_lineage, files_state
-from ledgerline.plans.flow import FlowConfig, flow_confidence, flow_measures, flow_reason, flow_type
+from ledgerline.plans.flow import FlowConfig, add_flows, flow_measures
 
 # Days apart the two legs of a transfer may post.
 TRANSFER_PAIR_DAYS = 3
@@ -314,9 +314,7 @@ def with_spend_measures(rows: DataFrame) -> DataFrame:
 
 def assign_flows(rows: DataFrame, cfg: FlowConfig) -> DataFrame:
     with_text = rows.withColumn("flow_description", F.lower(description_text("description", "full_description")))
-    return with_text.withColumn("flow_type", flow_type(cfg)).withColumn(
-        "flow_reason", flow_reason(cfg)
-    ).withColumn("flow_confidence", flow_confidence(cfg)).drop("flow_description")
+    return add_flows(with_text, cfg).drop("flow_description")
 
 
 def flow_overrides(override_log: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def load_tables(spark: SparkSession, base_dir: str) -> Tables:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV file with a header line as declared text columns, quoted newlines kept."""
+    """Read a CSV file with a header line as declared text columns; quoted newlines and blank cells are kept."""
     return (
         spark.read.schema(text_schema(columns))
         .option("header", True)
@@ -110,6 +110,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
+        .na.fill("")
     )
 
 
