@@ -27,14 +27,16 @@ def duplicate_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Earlier means a smaller document id, then a smaller line number. A line goes if any earlier
     line is that close, whether or not that one goes as well. Lines of fewer than min_words
-    words stay, as they repeat by chance. Returns id_col and removed_lines, the numbers (from 0)
+    words go only if they repeat one exactly, as short lines are one word apart by chance. Lines
+    without a word stay, as they part paragraphs. Returns id_col and removed_lines, the numbers (from 0)
     of the lines to remove, for each document that has any. Null texts have no lines. Rows with
     a null id are not looked at. Rows that repeat an id count as one document: a line counts as
     repeated only if it stands under another id or line number too.
     """
     rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
-    words = rows.select("id", F.posexplode(F.transform("lines", _words)).alias("line_no", "words")).where(F.size("words") >= min_words)
-    lines = cut_lineage(words.select("id", "line_no", F.xxhash64("words").alias("line"), _half_hashes("words").alias("halves")), "lines")
+    words = rows.select("id", F.posexplode(F.transform("lines", _words)).alias("line_no", "words")).where(F.size("words") > 0)
+    halves = F.when(F.size("words") >= min_words, _half_hashes("words"))
+    lines = cut_lineage(words.select("id", "line_no", F.xxhash64("words").alias("line"), halves.alias("halves")), "lines")
     texts = rows.select("id", F.posexplode("lines").alias("line_no", "text"))
     at = F.struct("id", "line_no")
     distinct = lines.groupBy("line").agg(F.min(at).alias("first"), F.max(at).alias("last"))

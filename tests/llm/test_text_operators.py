@@ -79,6 +79,12 @@ def test_lines_one_word_apart(spark):
     assert cleaned[1] == "short line" and cleaned[2] == "" and [cleaned[i + 6] for i in range(len(ODD))] == ODD
 
 
+def test_short_lines_and_lines_without_spaces_repeat_exactly(spark):
+    texts = ["Licensed as given.\n\n吾輩は猫である。名前はまだ無い。", "licensed  as given.\n\nLicensed as shown.", "吾輩は猫である。名前はまだ無い。\n \n吾輩は犬である。"]
+    found = {r.doc_id: r.removed_lines for r in duplicate_lines(documents(spark, texts)).collect()}
+    assert found == {1: [0], 2: [0]}
+
+
 def test_repeated_passages_keep_offsets(spark):
     rng = random.Random(5)
     passage = " ".join(words(rng, 30)) + ". " + " ".join(words(rng, 30)) + "!"
