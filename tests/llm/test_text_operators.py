@@ -116,7 +116,8 @@ def test_languages_and_spans(spark):
 @pytest.mark.parametrize("most_words", [500_000, 3])
 def test_pieces_are_those_of_the_model(spark, tokenizers, most_words):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
-    texts = [*ODD[:7], *ODD[8:], "The unbelievable internationalisation  of\nthings, isn't it? 日本語"]
+    address = "https://example.org/" + "".join(f"part{i}/of-the-path?" for i in range(90))
+    texts = [*ODD, "The unbelievable internationalisation  of\nthings, isn't it? 日本語", f"see {address} or\n{'吾輩は猫である。' * 60}", "a" + " " * 600 + "b" + " " * 300]
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     got = decode_documents(encode_documents(documents(spark, texts), path, lexicon_words=most_words), path).collect()
     assert {r.doc_id: (list(r.pieces), r.text) for r in got} == {i: (model.encode(t or ""), t or "") for i, t in enumerate(texts)}
