@@ -74,8 +74,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
-    """Hash each word of each text, with A-Z as a-z unless fold_case is off."""
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Places of the characters (three bytes each) of scripts that put no spaces between words.
+
+    These are Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+    """
+    first, second = data[:-2], data[1:-1]
+    southern = (first == 0xE0) & (second >= 0xB8) | (first == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second >= 0x9E) & (second <= 0x9F))
+    return np.flatnonzero((first >= 0xE3) & (first <= 0xE9) | southern)
+
+
+def hash_words(texts: pa.Array, fold_case: bool = True, part_unspaced: bool = False) -> Words:
+    """Hash each word of each text, with A-Z as a-z unless fold_case is off.
+
+    With part_unspaced, each character of a script without spaces between words is a word.
+    """
     data, offsets = text_bytes(texts)
     n = len(data)
     if not n:
@@ -84,6 +97,9 @@ def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
     inside = (data != 32) & ((data < 9) | (data > 13))
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
+    if part_unspaced:
+        alone = _unspaced(data)
+        edge[alone] = edge[alone + 3] = True
     before = np.empty(n, bool)
     before[0], before[1:] = False, inside[:-1]
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
@@ -98,6 +114,13 @@ def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
+def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash each run of size neighbouring values."""
+    up, down = _POWERS.reach(len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)])
+    return mix((sums[size:] - sums[:-size]) * down[: max(0, len(sums) - size)])
+
+
 def shingle_sets(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, ascending, and the bounds between the texts.
 

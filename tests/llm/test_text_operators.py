@@ -94,6 +94,16 @@ def test_repeated_passages_keep_offsets(spark):
     assert texts[1][got[0].passages[0].start : got[0].passages[0].end].strip() == passage
 
 
+def test_repeats_that_begin_and_end_inside_sentences(spark):
+    rng = random.Random(7)
+    shared = " ".join(words(rng, 29, 9000)) + ". É " + " ".join(words(rng, 25, 9000))
+    unspaced = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(45))
+    texts = [f"One {shared} more.\n始{unspaced}終", f"Ü two {shared.lower()} others.\nkept", f"別{unspaced}後", "again " * 100, " ".join(shared.split()[:29])]
+    got = {r.doc_id: r for r in repeated_passages(documents(spark, texts)).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: "Ü two others.\nkept", 2: "別後", 3: "again " * 30}
+    assert [tuple(p) for p in got[1].passages] == [(6, 7 + len(shared), 55)]
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     rng = random.Random(6)
     item = words(rng, 40, 5000)
