@@ -20,10 +20,13 @@ from ledgerline.sources.sinks import cut_lineage
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language: null texts and texts without a letter."""
+    """Drop documents without text in any language: null texts and texts without a letter.
+
+    A text with letters stays even if its language is unknown, as all are in a table without labels.
+    """
     found = identify_languages(documents, train_language_model(documents))
-    unknown = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    known = documents.join(unknown, "doc_id", "left_anti")
+    unknown = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id", F.lit(True).alias("unknown")).distinct()
+    known = documents.join(unknown, "doc_id", "left").where(F.col("unknown").isNull() | F.col("text").rlike(r"\p{L}"))
     return known.select(*documents.columns)
 
 

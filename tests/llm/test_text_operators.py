@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontaminate import contaminated_documents
 from ledgerline.llm.language_id import identify_languages, train_language_model
@@ -123,6 +124,12 @@ def test_languages_and_spans(spark):
     assert [s.lang for s in got[2].spans] == ["en", "de"] and 0.5 < got[2].score < 1 and got[3].score == 0
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "the house and the garden", None), (2, "12 !", None), (3, None, None), (4, "日本語", None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 @pytest.mark.parametrize("most_words", [500_000, 3])
 def test_pieces_are_those_of_the_model(spark, tokenizers, most_words):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
