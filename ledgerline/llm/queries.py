@@ -17,6 +17,9 @@ from ledgerline.llm.passage_dedup import repeated_passages
 from ledgerline.llm.piece_encoding import decode_documents, encode_documents
 from ledgerline.llm.token_files import token_index
 from ledgerline.llm.warc import page_id, read_archives, write_archives
+from ledgerline.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
+
+_WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +101,31 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one up to one word."""
     return remove_duplicate_lines(_table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Embeddings as fixed-point numbers, whitened: a row for each vector and component.
+
+    deviation is the squared distance from the mean, times the squared number of vectors, as an
+    exact integer; null where that exceeds 64 bits. explained is the component's share of the
+    whole variance.
+    """
+    entry = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + F.lit(1_000_000).cast("long"))
+    rows = usable_vectors(_table(spark, folder, "embeddings")).select("vec_id", entry.alias("entries"))
+    model = fit_whitening(rows, "entries", components)
+    if model is None:
+        return spark.createDataFrame([], _WHITENED)
+    from_mean = F.zip_with("entries", F.lit(model.sums), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s.cast("long")))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    error = identity_error(rows, model, "entries")
+    found = whiten(rows, model, "entries").select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.lit((model.eigenvalues / model.total).tolist())
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts as 64-bit hashes, a batch of texts at a time.
 
-A word is a run of characters other than space and the controls 9 to 13, with A-Z in lower
-case. Batches come as Arrow string arrays; the work is done on their bytes, so that its cost
+A word is a run of characters other than space and the controls 9 to 13, unless the caller names
+other ones, with A-Z in lower case. Batches come as Arrow string arrays; the work is done on their bytes, so that its cost
 is a few array operations a byte and no Python object is made for a word.
 """
 
@@ -14,7 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
+#: For each byte, whether it belongs to a word: all but space and the controls 9 to 13.
+UNSPACED = np.ones(256, bool)
+UNSPACED[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes of letters, digits and all characters beyond ASCII.
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+#: Words of more bytes are hashed one by one: the sums of powers below can agree for long regular patterns.
+_LONG = 64
+_BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -28,17 +38,26 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of an odd base modulo 2**64, and of its inverse, as far as they were needed."""
+    """Powers of an odd base modulo 2**64, and of its inverse.
+
+    The first ones are kept from call to call; a longer run is made for its caller alone.
+    """
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
+    @staticmethod
+    def _make(n: int) -> np.ndarray:
+        steps = np.full((2, n), [[_BASE], [pow(_BASE, -1, _MASK + 1)]], np.uint64)
+        steps[:, 0] = 1
+        return np.cumprod(steps, axis=1, dtype=np.uint64)
+
     def reach(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > _BLOCK + _LONG:
+            up, down = self._make(n)
+            return up, down
         if len(self.up) < n:
-            size = max(n, 1 << 20)
-            steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, _MASK + 1)]], np.uint64)
-            steps[:, 0] = 1
-            self.up, self.down = np.cumprod(steps, axis=1, dtype=np.uint64)
+            self.up, self.down = self._make(_BLOCK + _LONG)
         return self.up[:n], self.down[:n]
 
 
@@ -84,17 +103,44 @@ def _unspaced(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero((first >= 0xE3) & (first <= 0xE9) | southern)
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True, part_unspaced: bool = False) -> Words:
+def fold_ascii(data: np.ndarray) -> np.ndarray:
+    """A-Z as a-z; other bytes stay."""
+    return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes of each span; starts ascend.
+
+    Work goes block by block, so that its memory does not grow with a very long text.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + _BLOCK, _BLOCK))
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        if a == b:
+            continue
+        low = k * _BLOCK
+        block = data[low : low + _BLOCK + _LONG]
+        up, down = _POWERS.reach(len(block))
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((block.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+        own = starts[a:b] - low
+        hashes[a:b] = mix((sums[np.minimum(ends[a:b] - low, own + _LONG)] - sums[own]) * down[own])
+    for i in np.flatnonzero(ends - starts > _LONG):
+        hashes[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]].tobytes())
+    return hashes
+
+
+def hash_words(texts: pa.Array, fold_case: bool = True, part_unspaced: bool = False, members: np.ndarray = UNSPACED) -> Words:
     """Hash each word of each text, with A-Z as a-z unless fold_case is off.
 
-    With part_unspaced, each character of a script without spaces between words is a word.
+    members tells for each byte whether it belongs to a word. With part_unspaced, each character of a script without spaces between words is a word.
     """
     data, offsets = text_bytes(texts)
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets)
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    inside = members[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     if part_unspaced:
@@ -106,11 +152,7 @@ def hash_words(texts: pa.Array, fold_case: bool = True, part_unspaced: bool = Fa
     after = np.empty(n, bool)
     after[-1], after[:-1] = False, inside[1:]
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    folded = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32) if fold_case else data
-    up, down = _POWERS.reach(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = hash_spans(fold_ascii(data) if fold_case else data, starts, ends)
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
