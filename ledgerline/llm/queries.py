@@ -15,9 +15,12 @@ from ledgerline.llm.line_dedup import remove_duplicate_lines
 from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.passage_dedup import repeated_passages
 from ledgerline.llm.piece_encoding import decode_documents, encode_documents
+from ledgerline.llm.quality_model import score_quality, train_quality_model
+from ledgerline.llm.ranked_search import index_documents, search
 from ledgerline.llm.token_files import token_index
 from ledgerline.llm.warc import page_id, read_archives, write_archives
 from ledgerline.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
+from ledgerline.sources.sinks import cut_lineage
 
 _WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
@@ -129,3 +132,21 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a model that has not seen the held-out fifth.
+
+    A document is taken for good from a score of 0.3 on: it is dropped only on clear evidence.
+    """
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_quality_model(documents, labels.where(~held))
+    scored = score_quality(documents.select("doc_id", "text"), model).drop("text")
+    return scored.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    index = cut_lineage(index_documents(_table(spark, folder, "documents")), "search-index")
+    return search(index, _table(spark, folder, "benchmark"), k=50)
