@@ -11,7 +11,7 @@ few steps, and counts on both sides of the result certify its number.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -69,39 +69,53 @@ def fit_whitening(rows: DataFrame, vector_col: str = "embedding", components: in
     n, totals = found[0]["n"], [int(r["s"]) if whole else r["s"] for r in found]
     origin = np.array([float(s // n) for s in totals])
     shift = np.array([(s - n * (s // n)) / n for s in totals])
-    covariance = _moments(vectors, origin, shift, np.eye(len(origin))) / n
+    centre = Whitening(n, totals, origin, shift, np.eye(len(origin)), np.ones(len(origin)), 0.0)
+    covariance = _moments(vectors, centre, centre.components) / n
     values, axes = leading_eigenpairs(covariance, components)
-    return Whitening(n, totals, origin, shift, axes, values, float(np.trace(covariance)))
+    return replace(centre, components=axes, eigenvalues=values, total=float(np.trace(covariance)))
+
+
+def _scaled(model: Whitening) -> np.ndarray:
+    """The components as columns, each divided by the deviation along it."""
+    return (model.components / np.sqrt(model.eigenvalues)[:, None]).T
+
+
+def _project(batch: pa.RecordBatch, model: Whitening, axes: np.ndarray) -> np.ndarray:
+    vectors = batch.column("vector").flatten().to_numpy(zero_copy_only=False).astype(float)
+    return (vectors.reshape(-1, len(model.origin)) - model.origin - model.shift) @ axes
 
 
 def whiten(rows: DataFrame, model: Whitening, vector_col: str = "embedding", output_col: str = "whitened") -> DataFrame:
     """Add the whitened vectors (array of double, one entry for each component) as output_col."""
-    scaled = model.components / np.sqrt(model.eigenvalues)[:, None]
-    origin, shift = F.lit(model.origin.tolist()), F.lit(model.shift.tolist())
-    centred = F.zip_with(F.zip_with(vector_col, origin, lambda c, o: c - o), shift, lambda c, s: c - s)
-    if not len(scaled):
-        return rows.withColumn(output_col, F.expr("CAST(array() AS array<double>)"))
-    axes = F.array(*[F.lit(axis.tolist()) for axis in scaled])
-    project = F.transform(axes, lambda axis: F.aggregate(F.zip_with("centred_", axis, lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x))
-    return rows.withColumn("centred_", centred).withColumn(output_col, project).drop("centred_")
+    names = [c for c in rows.columns if c != output_col]
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*names).schema)
+    axes = _scaled(model)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _project(batch, model, axes)
+            offsets = np.arange(len(points) + 1, dtype=np.int32) * points.shape[1]
+            whitened = pa.ListArray.from_arrays(offsets, points.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], whitened], [*names, output_col])
+
+    return rows.select(*names, F.col(vector_col).alias("vector")).mapInArrow(project, f"{kinds}, `{output_col}` array<double>")
 
 
 def identity_error(rows: DataFrame, model: Whitening, vector_col: str = "embedding") -> float:
     """How far the covariance of the whitened rows is from the identity, in its worst entry."""
     size = len(model.eigenvalues)
-    moments = _moments(rows.select(F.col(vector_col).alias("vector")), model.origin, model.shift, (model.components / np.sqrt(model.eigenvalues)[:, None]).T)
+    moments = _moments(rows.select(F.col(vector_col).alias("vector")), model, _scaled(model))
     return float(np.abs(moments / model.n - np.eye(size)).max()) if size else 0.0
 
 
-def _moments(vectors: DataFrame, origin: np.ndarray, shift: np.ndarray, axes: np.ndarray) -> np.ndarray:
+def _moments(vectors: DataFrame, model: Whitening, axes: np.ndarray) -> np.ndarray:
     """The sum over all vectors of p p^T, where p is the centred vector times axes."""
     size = axes.shape[1]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            flat = batch.column("vector").flatten().to_numpy(zero_copy_only=False).astype(float)
-            points = (flat.reshape(-1, len(origin)) - origin - shift) @ axes
+            points = _project(batch, model, axes)
             total += points.T @ points
         yield pa.RecordBatch.from_pydict({"i": np.arange(size, dtype=np.int32), "row": pa.array(list(total), pa.list_(pa.float64()))})
 

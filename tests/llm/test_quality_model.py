@@ -13,7 +13,7 @@ def _texts(rng, n):
         words = ["".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(rng.integers(5, 60))]
         bad = i % 4 == 0
         if bad:
-            words = [[w.upper() + "!!" for w in words], [w + "###" for w in words], words[:1] * len(words)][i // 4 % 3]
+            words = [[w.upper() + "!!" for w in words], [w + "###" for w in words], words[:1] * len(words)][rng.integers(3)]
         yield " ".join(words), int(not bad)
 
 
