@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans import admin
 from ledgerline.plans import marts as mt
 from ledgerline.plans import review as rv
 from ledgerline.plans.gold import Chain, ModelConfig
@@ -35,19 +36,19 @@ def ledger_refresh(spark: SparkSession, folder: str, target: str, built_at=None)
     """Type, key and gap-fill the raw feeds; write `transactions` and `balance_history`.
 
     Raw inputs are read as text. Both tables are partitioned by date, keep the raw row
-    as JSON provenance and carry the build time. Returns one row per table written.
+    as JSON provenance, carry the build time and become current together. Returns one row per table written.
     """
     c = Chain(load_tables(spark, folder), ModelConfig(reviewed_through=REVIEWED_THROUGH), written=())
-    tx_path = sinks.write_next_version(
-        sinks.with_built_at(c.ledger, built_at), f"{target}/transactions", partition_by=["transaction_date"],
-        sort_by=["account_name", "transaction_key"],
+    paths = sinks.publish(
+        spark, target,
+        {"transactions": sinks.with_built_at(c.ledger, built_at), "balance_history": sinks.with_built_at(c.balances, built_at)},
+        {
+            "transactions": {"partition_by": ["transaction_date"], "sort_by": ["account_name", "transaction_key"]},
+            "balance_history": {"partition_by": ["balance_date"], "sort_by": ["account_id", "balance_key"]},
+        },
     )
-    bal_path = sinks.write_next_version(
-        sinks.with_built_at(c.balances, built_at), f"{target}/balance_history", partition_by=["balance_date"],
-        sort_by=["account_id", "balance_key"],
-    )
-    return _count_rows(spark, tx_path, "transactions", F.count_if(F.col("origin") == "aux")).unionByName(
-        _count_rows(spark, bal_path, "balance_history", F.lit(0).cast("bigint"))
+    return _count_rows(spark, paths["transactions"], "transactions", F.count_if(F.col("origin") == "aux")).unionByName(
+        _count_rows(spark, paths["balance_history"], "balance_history", F.lit(0).cast("bigint"))
     )
 
 
@@ -127,6 +128,10 @@ def review_cycle(
     answers = decisions if decisions is not None else rv.judge_anomalies(
         flagged.where(F.size("deterministic_flags") > 0), review_version, run_ts
     )
+    asked = flagged.where(F.size("deterministic_flags") > 0).select("transaction_key", F.lit(review_version).alias("review_version"))
+    unanswered = rv.answer_problems(asked, answers).limit(20).collect()
+    if unanswered:
+        raise ReviewBatchRejected(f"answers do not fit the requests, e.g. {unanswered[0].asDict()}")
     batch = cleared.unionByName(answers, allowMissingColumns=True)
     violations = rv.review_violations(batch, c.gold, t["category_catalog"]).limit(20).collect()
     if violations:
@@ -150,3 +155,32 @@ def import_aux(spark: SparkSession, source: str, target: str, fmt: str = "csv")
         raw = as_text(spark.read.parquet(source), AUX_COLUMNS)
     path = sinks.write_next_version(raw, f"{target}/aux_export_raw")
     return spark.read.parquet(path)
+
+
+def apply_lookup_edits(spark: SparkSession, folder: str, target: str, edits: DataFrame, edited_at=None) -> DataFrame:
+    """Apply batches of lookup edits (see `admin.EDIT_COLUMNS`), each wholly or not at all.
+
+    The first run starts from the tables in `folder`, later ones from those published under
+    `target`. The edited tables and the log of batches become current together. A batch that
+    the log holds already is passed over, so a repeated run changes nothing.
+
+    Returns the log's rows of these batches: batch_id, status (applied or refused), line_count,
+    problems (line and reason) and edited_at.
+    """
+    current = load_tables(spark, folder)
+    for name, path in sinks.published(spark, target).items():
+        current[name] = spark.read.parquet(path)
+    log = current["edit_batches"] if "edit_batches" in current else None
+    asked = sinks.cut_lineage(edits, "edits")
+    new = asked if log is None else asked.join(log.select("batch_id"), "batch_id", "left_anti")
+    problems = admin.lookup_edit_problems(new, current["class_rules"], current["category_catalog"])
+    listed = problems.groupBy("batch_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "problem"))).alias("problems"))
+    at = edited_at or dt.datetime.now(dt.timezone.utc)
+    batches = new.groupBy("batch_id").agg(F.count("*").alias("line_count")).join(listed, "batch_id", "left")
+    status = F.when(F.col("problems").isNull(), "applied").otherwise("refused").alias("status")
+    batches = sinks.cut_lineage(batches.select("batch_id", status, "line_count", "problems", F.lit(at).cast("timestamp").alias("edited_at")), "batches")
+    accepted = new.join(batches.where("status = 'applied'").select("batch_id"), "batch_id", "left_semi")
+    tables = admin.edited_lookups(accepted, current["class_rules"], current["override_log"], current["vendor_category_map"], at)
+    tables["edit_batches"] = batches if log is None else log.unionByName(batches)
+    paths = sinks.publish(spark, target, tables)
+    return spark.read.parquet(paths["edit_batches"]).join(asked.select("batch_id").distinct(), "batch_id", "left_semi")

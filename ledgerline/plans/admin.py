@@ -114,3 +114,60 @@ def apply_map_batch(vendor_category_map: DataFrame, batch: DataFrame, created_at
         F.lit(created_at).cast("timestamp").alias("created_at"),
     )
     return vendor_category_map.unionByName(new, allowMissingColumns=True)
+
+
+#: What a line of an edit batch can do.
+EDIT_ACTIONS = ("replace_rule", "correct", "map_vendor")
+EDIT_COLUMNS = "batch_id string, line_no long, action string, target string, field string, value string, pattern string, priority long"
+
+
+def lookup_edit_problems(edits: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every faulty line of edit batches with its problem: batch_id, line_no, problem.
+
+    A rule is named by its id and must exist, and its pattern must be a regular expression: a
+    broken one would stop every later classification. A correction needs a known field, and a
+    vendor an active category.
+    """
+    known = rules.select(F.lit("replace_rule").alias("action"), F.col("rule_id").alias("_name")).distinct()
+    active = catalog.where("active").select(F.lit("map_vendor").alias("action"), F.col("category_id").alias("_name")).distinct()
+    named = F.when(F.col("action") == "replace_rule", F.col("target")).when(F.col("action") == "map_vendor", F.col("value"))
+    lines = edits.withColumn("_name", named).join(known.unionByName(active).withColumn("_known", F.lit(True)), ["action", "_name"], "left")
+    is_rule, is_vendor, is_fix = (F.col("action") == a for a in ("replace_rule", "map_vendor", "correct"))
+    readable = F.expr("try_reflect('java.util.regex.Pattern', 'compile', pattern)").isNotNull()
+    problem = (
+        F.when(~F.coalesce(F.col("action").isin(*EDIT_ACTIONS), F.lit(False)), "unknown action")
+        .when(is_blank(F.trim("target")), "blank target")
+        .when(is_rule & F.col("_known").isNull(), "unknown rule")
+        .when(is_rule & (is_blank("pattern") | ~readable), "unreadable pattern")
+        .when(is_rule & is_blank(F.trim("value")), "blank category")
+        .when(is_vendor & F.col("_known").isNull(), "unknown category")
+        .when(is_fix & ~F.coalesce(F.col("field").isin("category", "vendor", "flow"), F.lit(False)), "unknown field")
+        .when(is_fix & (F.col("value").isNull() | (F.col("field") != "category") & is_blank(F.trim("value"))), "blank value")
+    )
+    return lines.select("batch_id", "line_no", problem.alias("problem")).where("problem IS NOT NULL")
+
+
+def edited_lookups(edits: DataFrame, rules: DataFrame, overrides: DataFrame, vendor_map: DataFrame, edited_at) -> dict[str, DataFrame]:
+    """The lookup tables after checked edits: class_rules, override_log and vendor_category_map.
+
+    Of several edits of one rule the last one stands, by batch and line. Rules keep the columns
+    that an edit does not name. Corrections and vendor categories are added as new rows, of which
+    readers take the latest.
+    """
+    at = F.lit(edited_at).cast("timestamp").alias("created_at")
+    change = F.max(F.struct("batch_id", "line_no", "pattern", "priority", "value")).alias("_edit")
+    changes = edits.where("action = 'replace_rule'").groupBy(F.col("target").alias("rule_id")).agg(change)
+    new = {"description_regex": "_edit.pattern", "priority": "_edit.priority", "category": "_edit.value"}
+    changed = rules.join(changes, "rule_id", "left").select(*[F.coalesce(new[c], c).alias(c) if c in new else F.col(c) for c in rules.columns])
+    empty = F.lit(None).cast("string")
+    fixes = edits.where("action = 'correct'").select(
+        F.col("target").alias("transaction_key"), F.col("field").alias("override_type"), "value", empty.alias("subcategory"), empty.alias("notes"), at
+    )
+    mapped = edits.where("action = 'map_vendor'").select(
+        F.col("target").alias("vendor_name"), F.col("value").alias("category_id"), empty.alias("notes"), F.lit(True).alias("enabled"), at
+    )
+    return {
+        "class_rules": changed,
+        "override_log": overrides.unionByName(fixes, allowMissingColumns=True),
+        "vendor_category_map": vendor_map.unionByName(mapped, allowMissingColumns=True),
+    }

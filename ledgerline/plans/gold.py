@@ -153,6 +153,11 @@ class Chain:
         """Evidence-merged rows with spend and income measures; account fields as delivered."""
         return self._get("gold_level", lambda: with_spend_measures(self.evidence))
 
+    @property
+    def account_level(self) -> DataFrame:
+        """The gold-level rows with account fields after backfill."""
+        return self._get("account_level", lambda: with_backfilled_accounts(self.gold_level, self.backfill))
+
     @property
     def flows(self) -> DataFrame:
         return self._get("flows", lambda: assign_flows(self.gold_level, self.cfg.flow))
@@ -350,6 +355,11 @@ def account_backfill(base: DataFrame) -> DataFrame:
     )
 
 
+def with_backfilled_accounts(rows: DataFrame, backfill: DataFrame) -> DataFrame:
+    filled = ["account_id", "account_name", "institution"]
+    return rows.drop(*filled).join(backfill.select("transaction_key", *filled), "transaction_key").select(*rows.columns)
+
+
 def finish_gold(flows: DataFrame, overrides: DataFrame, backfill: DataFrame) -> DataFrame:
     """Apply flow overrides and account backfill, then the flow measures."""
     o = overrides.select(

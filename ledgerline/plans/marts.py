@@ -41,6 +41,28 @@ def current_balances(history: DataFrame) -> DataFrame:
     return latest.withColumn("signed_balance", signed.cast("decimal(18,2)"))
 
 
+def net_worth_by_institution(balances: DataFrame, hand_entries: DataFrame) -> DataFrame:
+    """What each institution holds and is owed now, from current balances and accounts kept by hand.
+
+    Liabilities count by their size, whichever sign they come with. Every account of another
+    class, or of none, is an asset.
+    """
+    fed = balances.select("institution", "account_class", "balance", F.lit(0).alias("by_hand"), F.col("balance_date").alias("dated"))
+    kept = hand_entries.where("kind = 'balance' AND amount IS NOT NULL")
+    kept = kept.select("institution", "account_class", F.col("amount").alias("balance"), F.lit(1).alias("by_hand"), F.col("start_date").alias("dated"))
+    owed = F.coalesce(F.lower("account_class") == "liability", F.lit(False))
+
+    def total(amount: F.Column) -> F.Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    sums = fed.unionByName(kept).groupBy("institution").agg(
+        total(F.when(~owed, F.col("balance"))).alias("assets"), total(F.when(owed, F.abs("balance"))).alias("liabilities"),
+        F.count("*").alias("account_count"), F.sum("by_hand").alias("manual_count"), F.min("dated").alias("oldest_balance_date"),
+    )
+    worth = (F.col("assets") - F.col("liabilities")).cast("decimal(28,2)").alias("net_worth")
+    return sums.select("institution", "assets", "liabilities", worth, "account_count", "manual_count", "oldest_balance_date")
+
+
 def monthly_net_worth(history: DataFrame) -> DataFrame:
     """Month-end net worth from each account's last snapshot inside the month, no carry-forward."""
     rows = history.select(

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import classify as cl
 from ledgerline.plans import epics as ep
+from ledgerline.plans import forecasts as fc
 from ledgerline.plans import govern as gv
 from ledgerline.plans import ingest
 from ledgerline.plans import marts as mt
+from ledgerline.plans import messages as ms
 from ledgerline.plans import reports as rp
 from ledgerline.plans import review as rv
+from ledgerline.plans import shows as sh
 from ledgerline.plans import vendors as vd
 from ledgerline.plans.gold import Chain, ModelConfig
 from ledgerline.sources.tables import load_tables
@@ -126,10 +129,9 @@ def transfer_refund_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_categories(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    feed = ingest.normalize_feed(t["ledger_feed"])
-    labels = feed.select(F.coalesce("source_category", F.lit("")).alias("source_label")).distinct()
-    return vd.label_category_ids(labels, t["category_aliases"], t["category_catalog"])
+    c = chain(spark, folder)
+    labels = c.classified.select(F.col("category").alias("source_label")).distinct()
+    return vd.label_category_ids(labels, c.t["category_aliases"], c.t["category_catalog"])
 
 
 def vendor_mapped(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,11 +208,11 @@ def monthly_net_worth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendors(spark: SparkSession, folder: str) -> DataFrame:
-    return mt.vendors(chain(spark, folder).gold_level)
+    return mt.vendors(chain(spark, folder).account_level)
 
 
 def _accounts(c: Chain) -> DataFrame:
-    return mt.accounts(c.gold_level, mt.current_balances(c.balances))
+    return mt.accounts(c.account_level, mt.current_balances(c.balances))
 
 
 def accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +356,7 @@ def model_validation_counts(c: Chain, as_of: dt.date = AS_OF) -> DataFrame:
         c.ledger.agg(F.count(F.lit(1)).alias("transactions")),
         c.balances.agg(F.count(F.lit(1)).alias("balance_records")),
         c.classified.agg(F.count_if(F.col("category") == rp.UNCATEGORIZED_LABEL).alias("uncategorized")),
-        mt.vendors(c.gold_level).agg(F.count(F.lit(1)).alias("vendors")),
+        mt.vendors(c.account_level).agg(F.count(F.lit(1)).alias("vendors")),
         _accounts(c).agg(F.count(F.lit(1)).alias("accounts")),
         ep.epics(links, as_of).agg(F.count(F.lit(1)).alias("epics")),
         links.agg(
@@ -466,6 +468,7 @@ def redacted_accounts(spark: SparkSession, folder: str) -> DataFrame:
 SAVED_QUERIES = {
     "account_summary": account_summary,
     "anomaly_review": anomaly_review,
+    "categories": lambda spark, folder: categories(spark, folder),
     "category_mappings": category_mappings,
     "classification_sources": classification_sources,
     "current_balances": current_balances,
@@ -618,3 +621,91 @@ def runway_scenarios(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
         scenarios or DEFAULT_SCENARIOS, "scenario string, reserve_rate double, spend_trim double, cost_stress double"
     )
     return rp.runway_scenarios(c.gold, mt.current_balances(c.balances), s, as_of)
+
+
+# shows, messages and forecasts ------------------------------------------------------------------
+
+FOLLOWED_ACTS = ("Wren", "Saffron", "Wren & Sons", "Juniper Émigré", "The Tallow Foxes")
+
+
+def event_dedup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return sh.distinct_shows(load_tables(spark, folder)["show_listings"], as_of)
+
+
+def show_matches(spark: SparkSession, folder: str, acts: tuple[str, ...] = FOLLOWED_ACTS, as_of: dt.date = AS_OF) -> DataFrame:
+    names = spark.createDataFrame([(a,) for a in acts], "act_name string")
+    return sh.followed_shows(load_tables(spark, folder)["show_listings"], names, as_of)
+
+
+def venue_events(spark: SparkSession, folder: str) -> DataFrame:
+    return sh.venue_events(load_tables(spark, folder)["show_listings"])
+
+
+def new_listings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.sources.sinks import scratch_path
+    from ledgerline.streaming.append import new_shows
+
+    schema = load_tables(spark, folder)["show_listings"].schema
+    return new_shows(spark, folder, schema, scratch_path(spark, "new-shows"), glob="show_listings.parquet")
+
+
+def forecast_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.scored_forecasts(load_tables(spark, folder)["forecast_snapshots"])
+
+
+def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.forecast_revisions(load_tables(spark, folder)["forecast_snapshots"])
+
+
+def forecast_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.forecast_trends(load_tables(spark, folder)["forecast_snapshots"])
+
+
+def forecast_stream_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all snapshots to a history; of those written again for a capture and day, show the last."""
+    from ledgerline.sources.sinks import scratch_path
+    from ledgerline.streaming.append import forecast_history
+
+    schema = load_tables(spark, folder)["forecast_snapshots"].schema
+    history = forecast_history(spark, folder, schema, scratch_path(spark, "forecasts"), glob="forecast_snapshots.parquet")
+    last = F.max(F.struct("snapshot_id", "t_high", "precip_prob", "wind_max")).alias("last")
+    return history.groupBy("location", "captured_at", "target_date").agg(last).select("location", "captured_at", "target_date", "last.*")
+
+
+def awaiting_reply(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.awaiting_reply(load_tables(spark, folder)["messages"])
+
+
+def conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.conversation_summary(load_tables(spark, folder)["messages"])
+
+
+def message_search(spark: SparkSession, folder: str, search_text: str = "20% Café") -> DataFrame:
+    return ms.message_search(load_tables(spark, folder)["messages"], search_text)
+
+
+def merged_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.merged_inbox(load_tables(spark, folder)["messages"])
+
+
+def message_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.message_contacts(load_tables(spark, folder)["messages"])
+
+
+# saved listings ---------------------------------------------------------------------------------
+
+
+def categories(spark: SparkSession, folder: str) -> DataFrame:
+    rows = load_tables(spark, folder)["category_catalog"]
+    columns = ["category_id", "category_name", "parent_category", "category_kind", "description", "active"]
+    return rows.select(*columns).orderBy("category_kind", "parent_category", "category_name")
+
+
+def vendor_alias_list(spark: SparkSession, folder: str) -> DataFrame:
+    rows = load_tables(spark, folder)["vendor_aliases"]
+    return rows.select("alias_name", "canonical_vendor_name", "enabled", "notes", "created_at").orderBy("canonical_vendor_name", "alias_name")
+
+
+def net_worth_today(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return mt.net_worth_by_institution(mt.current_balances(ingest.balance_history(t["balance_feed"])), t["hand_entries"])

@@ -66,12 +66,13 @@ def write_table(
 ) -> None:
     """Write Parquet partitioned by the given columns and sorted within files.
 
-    Rows are clustered by the partition columns first so each task writes few files,
-    then sorted so Parquet min/max statistics prune reads on the sort columns.
+    Rows are clustered by the partition columns first so each task writes few files; Spark
+    splits a large partition value among tasks and joins small ones. They are then sorted so
+    Parquet min/max statistics prune reads on the sort columns.
     """
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *partition_by)
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*((partition_by or []) + (sort_by or [])))
     w = out.write.mode(mode)
@@ -135,6 +136,30 @@ def write_next_version(
     return path
 
 
+def published(spark: SparkSession, base: str) -> dict[str, str]:
+    """The current path of each table that was published together with others under `base`."""
+    manifest = read_current(spark, f"{base.rstrip('/')}/manifest")
+    return {} if manifest is None else {row["table_name"]: row["path"] for row in manifest.collect()}
+
+
+def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame], layouts: dict[str, dict] | None = None) -> dict[str, str]:
+    """Write several tables and make them all current in one step; returns the paths of all published tables.
+
+    Readers find tables through the manifest, which is written last. If any write fails, or
+    another job has published meanwhile, every table stays as it was. `layouts` holds options of
+    `write_table` by table name.
+    """
+    base = base.rstrip("/")
+    version = max(list_versions(spark, f"{base}/manifest"), default=0) + 1
+    paths = published(spark, base)
+    for name, df in tables.items():
+        paths[name] = f"{base}/{name}/build={uuid.uuid4().hex[:12]}"
+        write_table(df, paths[name], mode="errorifexists", **(layouts or {}).get(name, {}))
+    manifest = spark.createDataFrame(sorted(paths.items()), "table_name string, path string").coalesce(1)
+    write_table(manifest, f"{base}/manifest/{VERSION_PREFIX}{version:08d}", mode="errorifexists")
+    return paths
+
+
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 
