@@ -78,3 +78,40 @@ def mutually_unique(candidates: DataFrame, left_key: str, right_key: str) -> Dat
         candidates.groupBy(right_key).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(right_key)
     )
     return candidates.join(lone_left, left_key, "left_semi").join(lone_right, right_key, "left_semi")
+
+
+def unique_matches(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Join rows that are alone with their values of `on` on both sides.
+
+    Rows are counted by key before they are joined, so a key with many rows on each side, such as
+    a round amount, gives no list of pairs. Null keys match nothing.
+    """
+    def alone(df: DataFrame) -> DataFrame:
+        rest = [c for c in df.columns if c not in on]
+        rows = df.groupBy(*on).agg(F.count("*").alias("_n"), F.any_value(F.struct(*rest)).alias("_row")).where("_n = 1")
+        return rows.select(*on, *[F.col("_row")[c].alias(c) for c in rest])
+
+    return alone(left).join(alone(right), on).drop(*on)
+
+
+def lone_partners(left: DataFrame, right: DataFrame, days: int) -> DataFrame:
+    """The partner of each left row that has exactly one: the same amount, up to `days` apart, on another account.
+
+    Both sides have the columns key, amount, date and account (never null). Returns key and partner.
+
+    Partners are counted, not listed. For each amount and day the right rows are counted in all
+    and by account; the difference is what a row of that account can pair with. Where one row is
+    left, it is the one with the least or the greatest account of that day.
+    """
+    day = ["amount", "date"]
+    ends = [F.min(F.struct("account", "key")).alias("first"), F.max(F.struct("account", "key")).alias("last")]
+    totals = right.groupBy(*day).agg(F.count("*").alias("all"), *ends)
+    own = right.groupBy(*day, "account").agg(F.count("*").alias("own"))
+    places = left.select("amount", "account", F.col("date").alias("at")).distinct()
+    near = places.withColumn("date", F.explode(F.expr(f"sequence(at - {days}, at + {days})")))
+    others = F.col("all") - F.coalesce("own", F.lit(0))
+    other = F.when(F.col("last.account") != F.col("account"), F.col("last.key")).otherwise(F.col("first.key"))
+    found = near.join(totals, day).join(own, [*day, "account"], "left").where(others > 0)
+    single = found.groupBy("amount", "account", "at").agg(F.sum(others).alias("n"), F.max(other).alias("partner")).where("n = 1")
+    rows = left.select("key", "amount", "account", F.col("date").alias("at"))
+    return rows.join(single, ["amount", "account", "at"]).select("key", "partner")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parsing import parse_iso_date, parse_plain_decimal
 from ledgerline.functions.text import description_text, is_blank, mask4, norm_key
 from ledgerline.operators.latest import latest_per_key
-from ledgerline.operators.matching import band_join, mutually_unique
+from ledgerline.operators.matching import lone_partners, unique_matches
 from ledgerline.plans import classify as cl
 from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
@@ -202,26 +202,21 @@ def cross_source_matches(base: DataFrame, aux: DataFrame, category_aliases: Data
     )
     b = base.select(
         "transaction_key",
-        F.col("transaction_date").alias("b_date"),
-        (-F.col("amount")).alias("b_neg_amount"),
-        mask4("account_number_masked").alias("b_mask4"),
-    )
-    cand = b.join(
-        a,
-        (a["aux_date"] == b["b_date"]) & (a["aux_amount"] == b["b_neg_amount"]) & (a["aux_mask4"] == b["b_mask4"]),
-        "inner",
+        F.col("transaction_date").alias("date"),
+        (-F.col("amount")).alias("amount"),
+        mask4("account_number_masked").alias("mask4"),
     )
     aliases = category_aliases.where(F.col("active") & (F.col("source_system") == "aux")).select(
         norm_key("source_parent_category").alias("_ap"),
         norm_key("source_category").alias("_ac"),
         F.col("category_id").alias("aux_category_id"),
     )
-    cand = cand.join(
+    a = a.join(
         aliases,
-        (norm_key(cand["aux_parent_category"]) == aliases["_ap"]) & (norm_key(cand["aux_category"]) == aliases["_ac"]),
+        (norm_key(a["aux_parent_category"]) == aliases["_ap"]) & (norm_key(a["aux_category"]) == aliases["_ac"]),
         "left",
-    )
-    kept = mutually_unique(cand, "transaction_key", "aux_key")
+    ).withColumnsRenamed({"aux_date": "date", "aux_amount": "amount", "aux_mask4": "mask4"})
+    kept = unique_matches(b, a, ["date", "amount", "mask4"])
     return kept.select(
         "transaction_key", "aux_key", "aux_name", "aux_category", "aux_parent_category", "aux_category_id",
         "aux_transaction_type", "aux_excluded",
@@ -235,26 +230,17 @@ def account_identity(account_id="account_id", account_name="account_name") -> F.
 def transfer_pairs(base: DataFrame) -> DataFrame:
     """Transfer-kind rows paired with their opposite leg on another account within three days.
 
-    Planned as an equi-join on the amount plus a date bucket (see operators.matching), then
-    kept only where the pairing is unique from both sides.
+    A pair counts only if neither row has another possible partner.
     """
-    x = base.where((F.col("category_kind") == "transfer") & (F.col("amount") != 0)).select(
-        "transaction_key",
-        (-F.col("amount")).alias("x_want"),
-        account_identity().alias("x_ident"),
-        F.col("transaction_date").alias("x_date"),
-    )
-    y = base.select(
-        F.col("transaction_key").alias("paired_transaction_key"),
-        F.col("amount").alias("y_amount"),
-        account_identity().alias("y_ident"),
-        F.col("transaction_date").alias("y_date"),
+    rows = base.where(F.col("amount") != 0).select(
+        F.col("transaction_key").alias("key"), "amount", F.col("transaction_date").alias("date"), account_identity().alias("account"), "category_kind"
     )
-    cand = band_join(
-        x, y, [("x_want", "y_amount")], "x_date", "y_date", TRANSFER_PAIR_DAYS, how="inner",
-        extra=(F.col("paired_transaction_key") != F.col("transaction_key")) & (F.col("y_ident") != F.col("x_ident")),
-    ).select("transaction_key", "paired_transaction_key")
-    return mutually_unique(cand, "transaction_key", "paired_transaction_key")
+    legs = rows.where("category_kind = 'transfer'").drop("category_kind").withColumn("amount", -F.col("amount"))
+    rows = rows.drop("category_kind")
+    pairs = lone_partners(legs, rows, TRANSFER_PAIR_DAYS)
+    back = lone_partners(rows.join(pairs.select(F.col("partner").alias("key")).distinct(), "key", "left_semi"), legs, TRANSFER_PAIR_DAYS)
+    both = pairs.join(back.select(F.col("key").alias("partner")), "partner", "left_semi")
+    return both.select(F.col("key").alias("transaction_key"), F.col("partner").alias("paired_transaction_key"))
 
 
 def merge_evidence(

@@ -274,6 +274,11 @@ def epic_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _epic_links(chain(spark, folder)).select(*ep.EPIC_TRANSACTION_COLUMNS)
 
 
+def transactions_base(spark: SparkSession, folder: str) -> DataFrame:
+    c = chain(spark, folder)
+    return ep.transactions_with_projects(c.base, _epic_links(c))
+
+
 def epics(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     return ep.epics(_epic_links(chain(spark, folder)), as_of).select(*ep.EPICS_COLUMNS)
 
