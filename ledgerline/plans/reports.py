@@ -74,33 +74,21 @@ def vendor_review_queue(review: DataFrame, top: int = 250) -> DataFrame:
 
 
 def classification_sources(gold: DataFrame) -> DataFrame:
-    """Share of expense rows and spend decided by each layer of the precedence chain.
+    """What decided the category of how much spending, largest part first.
 
-    The shares divide by totals over the handful of source buckets (at most six rows), so
-    the grand-total window runs over an already aggregated, bounded table.
+    decided_by is the layer that gave the category, all rules as one. settled tells whether
+    somebody chose it on purpose, be it for this row, its vendor or its pattern; the rest still
+    rests on what the bank or nobody said. main_category is where most of that spending went.
     """
-    s = F.col("classification_source")
-    bucket = (
-        F.when(s == "override", "1. override")
-        .when(s == "vendor_map", "2. vendor_map")
-        .when(s.startswith("rule:"), "3. rule")
-        .when(s == "aux:reviewed", "4. reviewed export")
-        .when(s == "source", "5. source label (unreviewed)")
-        .otherwise("6. uncategorized")
-    )
-    g = gold.where(F.col("flow_type") == "expense").groupBy(bucket.alias("source")).agg(
-        F.count(F.lit(1)).alias("txns"),
-        F.round(F.sum("spend_amount"), CENTS).cast("decimal(28,2)").alias("spend"),
-        F.countDistinct("vendor_name").alias("merchants"),
-    )
-    everything = Window.partitionBy()
-    return g.select(
-        "source", "txns",
-        F.round(100 * F.col("txns") / F.sum("txns").over(everything), 1).alias("pct_txns"),
-        "spend",
-        F.round(100 * F.col("spend") / F.sum("spend").over(everything), 1).cast("double").alias("pct_spend"),
-        "merchants",
-    ).orderBy("source")
+    layer = F.substring_index("classification_source", ":", 1).alias("decided_by")
+    parts = gold.where("flow_type = 'expense'").groupBy(layer, "canonical_category").agg(F.sum("flow_expense_amount").alias("amount"), F.count("*").alias("rows"))
+    layers = parts.groupBy("decided_by").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("spending"), F.sum("rows").alias("expenses"),
+        F.max_by("canonical_category", F.struct("amount", "canonical_category")).alias("main_category"),
+    )
+    share = F.try_divide(F.col("spending").cast("double"), F.sum("spending").over(Window.partitionBy()).cast("double"))  # a row for each layer
+    settled = F.col("decided_by").isin("override", "vendor_map", "rule", "aux")
+    return layers.select("decided_by", settled.alias("settled"), "spending", share.alias("spending_share"), "expenses", "main_category").orderBy(F.desc("spending"))
 
 
 def flow_summary(gold: DataFrame) -> DataFrame:
@@ -198,13 +186,13 @@ def silent_vendors(gold: DataFrame, as_of: dt.date, min_months: int = 6, quiet_d
 
 
 def income_reliability(gold: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per income source (vendor), months paid out of months in the range."""
+    """Per income source (vendor), months paid out of months in the range; a month with only a reversal is not paid."""
     n = months_in_range(start, end)
     rows = gold.where(
         (F.col("flow_type") == "earned_income") & F.col("transaction_date").between(_date(start), _date(end))
     )
     g = rows.groupBy(F.col("vendor_name").alias("income_source")).agg(
-        F.countDistinct(F.trunc("transaction_date", "month")).alias("months_paid"),
+        F.countDistinct(F.when(F.col("amount") > 0, F.trunc("transaction_date", "month"))).alias("months_paid"),
         F.round(F.sum("amount"), CENTS).cast("decimal(28,2)").alias("total"),
     )
     return g.select(
@@ -352,7 +340,7 @@ def vendor_category_candidates(
     )
     vendors = open_rows.groupBy("vendor_name").agg(
         F.count("*").alias("transactions"),
-        F.sum("spend_amount").cast("decimal(28,2)").alias("spend"),
+        F.sum("flow_expense_amount").cast("decimal(28,2)").alias("spend"),
         F.max("transaction_date").alias("last_seen"),
     )
     names = catalog.where("active AND category_id <> 'unclassified'").select("category_id", "category_name")
