@@ -14,6 +14,8 @@ DataFrame expressions.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ START, END = "### ", "</turn>\n"
 LAYOUTS = [
     (("$.role", "$.text"), "array(struct({role} AS role, {text} AS text))"),
     (("$.role", "$.content"), "array(struct({role} AS role, {content} AS text))"),
-    (("$.messages[0].role", "$.messages[0].content"), "variant_get(v, '$.messages', 'array<struct<role string, content string>>')"),
-    (("$.conversations[0].from", "$.conversations[0].value"), "variant_get(v, '$.conversations', 'array<struct<from string, value string>>')"),
+    (("$.messages[0].role",), "try_variant_get(v, '$.messages', 'array<struct<role string, content string>>')"),
+    (("$.conversations[0].from",), "try_variant_get(v, '$.conversations', 'array<struct<from string, value string>>')"),
     (("$.prompt", "$.completion"), "array(struct('user' AS role, {prompt} AS text), struct('assistant' AS role, {completion} AS text))"),
     (("$.prompt", "$.response"), "array(struct('user' AS role, {prompt} AS text), struct('assistant' AS role, {response} AS text))"),
     (("$.instruction", "$.output"), "array(struct('user' AS role, {instruction} AS text), struct('assistant' AS role, {output} AS text))"),
@@ -98,10 +100,17 @@ _LITERAL_END = END.replace("\n", "\\n")
 
 
 def _fingerprint() -> Column:
-    """Hash of the known field paths that the variant v has."""
+    """Hash of the known field paths that the variant v has.
+
+    If these are more than any one layout's, the hash is that of the layout with the most fields
+    among those that v has in full, so that an extra field does no harm.
+    """
     known = sorted({path for paths, _ in LAYOUTS for path in paths})
-    present = [F.when(F.try_variant_get("v", path, "variant").isNotNull(), path) for path in known]
-    return F.xxhash64(F.concat_ws(" ", *present))
+    has = {path: F.try_variant_get("v", path, "variant").isNotNull() for path in known}
+    own = F.xxhash64(F.concat_ws(" ", *[F.when(has[path], path) for path in known]))
+    fullest = sorted((paths for paths, _ in LAYOUTS), key=len, reverse=True)
+    within = [F.when(reduce(and_, [has[path] for path in paths]), _hash(paths)) for paths in fullest]
+    return F.when(own.isin(*map(_hash, fullest)), own).otherwise(F.coalesce(*within, own))
 
 
 def _hash(paths: tuple[str, ...]) -> Column:

@@ -40,7 +40,8 @@ def contaminated_documents(
 
     An overlap is a stretch of equal length in both texts that scores best when a common word
     counts 1 and a replaced one -mismatch_cost; with 4, four words in five at least are equal.
-    Pairs whose best stretch scores min_words or more are returned: id_col, item_col, word_start
+    Pairs whose best stretch scores min_words or more, or two thirds of the words of a short item,
+    are returned: id_col, item_col, word_start
     (place of the stretch in the document, in words from 0), words (its length) and equal_words.
     Case is ignored for A-Z. Null and empty texts, texts of fewer than SPAN words, and rows with
     a null id overlap with nothing. Of items with equal words, the smallest id stands for all.
@@ -142,11 +143,12 @@ def _compare(min_words: int, mismatch_cost: int) -> Callable[[Iterator[pa.Record
                 text = words.hashes[words.bounds[i] : words.bounds[i + 1]].view(np.int64)
                 for item in items.as_py():
                     other = np.array(item["words"], np.int64)
+                    needed = min(min_words, 2 * len(other) // 3)
                     for shift in item["shifts"]:
                         first, last = max(0, -shift), min(len(other), len(text) - shift)
                         equal = text[first + shift : last + shift] == other[first:last]
                         score, start, end = best_stretch(equal, mismatch_cost)
-                        if score >= min_words:
+                        if score >= needed:
                             rows.append((own, item["item"], int(equal[start:end].sum()), end - start, first + shift + start))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, [pa.int64()] * 2 + [pa.int32()] * 3, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "item", "equal_words", "words", "word_start"])

@@ -30,6 +30,7 @@ SCRIPTS = [
     (0x3400, "Han"), (0xA000, None), (0xAC00, "Hangul"), (0xD7B0, None), (0xF900, "Han"), (0xFB00, None),
 ]
 GRAMS = 1 << 15
+_ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 #: Words are labelled in blocks of this length; the step from one block to the next has no penalty.
 BLOCK_WORDS = 4096
 NONE = -1e4
@@ -199,7 +200,9 @@ def _identify(shared, penalty: float) -> Callable[[Iterator[pa.RecordBatch]], It
                 shares = np.bincount(texts * max(1, count) + labels, letters, part.num_rows * max(1, count)).reshape(part.num_rows, -1)
                 total = shares.sum(axis=1)
                 lettered = total > 0
-                for i in np.flatnonzero(~lettered & (words.counts > 0)):  # letters of no listed script
+                plain = np.flatnonzero(_ASCII_LETTER[words.data])
+                unsure = np.diff(np.searchsorted(plain, words.offsets)) == 0
+                for i in np.flatnonzero(unsure & (words.counts > 0)):  # scripts also have digits and signs, and not all scripts are listed
                     lettered[i] = any(map(str.isalpha, part.column("text")[i].as_py()))
                 lettered &= count > 0
                 main = np.where(lettered, shares.argmax(axis=1), count)

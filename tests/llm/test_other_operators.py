@@ -75,3 +75,12 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(6))
+
+
+def test_extra_fields_and_missing_contents_keep_their_turns(spark):
+    asked = {"role": "user", "content": "a"}
+    records = [{"messages": [asked], "prompt": "p"}, {"messages": [{"role": "user"}, asked]}, {"prompt": "p", "response": "r", "output": "o"}, {"messages": [{"role": "user", "content": {"x": [1]}}, 5]}]
+    rows = read_turns(spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "conv_id long, record string")).orderBy("conv_id", "place").collect()
+    assert [(r.conv_id, r.role, r.text) for r in rows if r.conv_id < 3] == [
+        (0, "user", "a"), (1, "user", ""), (1, "user", "a"), (2, "user", "p"), (2, "assistant", "r"),
+    ]

@@ -115,6 +115,23 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert got == {(0, 4, 50, 40), (1, 4, 0, 37)}
 
 
+def test_short_benchmark_items_are_found(spark):
+    rng = random.Random(3)
+    items = [words(rng, n, 10**6) for n in (12, 16, 10)]
+    changed = [*items[1][:8], "other", *items[1][9:]]
+    texts = [" ".join([*words(rng, 30), *item, *words(rng, 30)]) for item in (items[0], changed, items[2], items[0][:6])]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents(spark, texts), benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_signs_and_digits_are_no_letters(spark):
+    rows = [(i, "the house and the garden", "en") for i in range(5)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["3 \u00d7 4", "\u0663\u0664", "\u00e9", "\u0a97\u0ac1", "a"]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(documents(spark, texts), model).collect()}
+    assert got == {0: "und", 1: "und", 2: "en", 3: "en", 4: "en"}
+
+
 def test_languages_and_spans(spark):
     english, german = "the house and the garden of that old man were there ", "das haus und der garten von dem alten mann waren nicht dort "
     rows = [(i, text * 5, lang) for i in range(20) for text, lang in ((english, "en"), (german, "de"))]
