@@ -16,7 +16,7 @@ from ledgerline.plans import admin
 from ledgerline.plans import marts as mt
 from ledgerline.plans import review as rv
 from ledgerline.plans.gold import Chain, ModelConfig
-from ledgerline.queries import AS_OF, REVIEWED_THROUGH, _epic_links, model_validation_counts
+from ledgerline.queries import AS_OF, REVIEWED_THROUGH, _epic_links, model_validation_counts, review_chain
 from ledgerline.plans import epics as ep
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import AUX_COLUMNS, as_text, load_tables, read_csv_text
@@ -115,15 +115,15 @@ def review_cycle(
     flagged rows; without them the built-in deterministic reviewer answers. The batch is
     validated before anything is written; the run summary row is appended to the run log.
     """
-    t = load_tables(spark, folder)
-    c = Chain(t, ModelConfig(reviewed_through=REVIEWED_THROUGH))
+    c = review_chain(spark, folder)
+    t = c.t
     reviews_base = f"{target}/reviews"
     current = sinks.read_current(spark, reviews_base, empty=None)
     if current is None:
         current = rv.review_upsert(None, t["review_decisions"])
     run_ts = run_at or dt.datetime.combine(as_of, dt.time())
     candidates = rv.unreviewed(c.gold, current, review_version, as_of, lookback_days)
-    flagged = rv.anomaly_flags(candidates, c.gold)
+    flagged = sinks.cut_lineage(rv.anomaly_flags(candidates, c.gold), "flagged")
     cleared = rv.auto_clear_decisions(flagged, review_version, run_ts)
     answers = decisions if decisions is not None else rv.judge_anomalies(
         flagged.where(F.size("deterministic_flags") > 0), review_version, run_ts

@@ -36,6 +36,11 @@ def chain(spark: SparkSession, folder: str, cfg: ModelConfig | None = None) -> C
     return Chain(load_tables(spark, folder), cfg or ModelConfig(reviewed_through=REVIEWED_THROUGH))
 
 
+def review_chain(spark: SparkSession, folder: str) -> Chain:
+    """A chain that also writes the gold stage: flags compare each row with several statistics over all of it."""
+    return Chain(load_tables(spark, folder), ModelConfig(reviewed_through=REVIEWED_THROUGH), written=(*Chain.WRITTEN_DEFAULT, "gold"))
+
+
 # ingest ----------------------------------------------------------------------------------------
 
 
@@ -410,17 +415,17 @@ def _flagged(c: Chain, version: str = REVIEW_VERSION, as_of: dt.date = AS_OF,
 
 
 def anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return _flagged(chain(spark, folder))
+    return _flagged(review_chain(spark, folder))
 
 
 def auto_cleared(spark: SparkSession, folder: str) -> DataFrame:
-    return rv.split_candidates(_flagged(chain(spark, folder))).select(
+    return rv.split_candidates(_flagged(review_chain(spark, folder))).select(
         "transaction_key", "transaction_date", "amount", "deterministic_flags", "route"
     )
 
 
 def anomaly_reviewer(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    f = _flagged(chain(spark, folder)).where(F.size("deterministic_flags") > 0)
+    f = _flagged(review_chain(spark, folder)).where(F.size("deterministic_flags") > 0)
     return rv.judge_anomalies(f, REVIEW_VERSION, dt.datetime.combine(as_of, dt.time()))
 
 
