@@ -104,23 +104,41 @@ class ReviewBatchRejected(ValueError):
     """Reviewer decisions broke validation; the review table was not changed."""
 
 
+def merge_reviews(
+    spark: SparkSession, target: str, decisions: DataFrame, catalog: DataFrame, run_at=None, first: DataFrame | None = None
+) -> dict[str, str]:
+    """Merge reviewer decisions into the review table under `target`; returns the paths of its tables.
+
+    Decisions are checked before the merge. Faulty ones are merged like any other and listed in
+    `review_faults`; callers that must not take them in check `review.review_violations` first.
+    `reviews` holds the latest decision for each key and version, and `review_runs` gets a summary
+    row for each version. The three become current together. `first` is the table to start from
+    where none is published.
+    """
+    at = F.lit(run_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("run_at")
+    old = {name: spark.read.parquet(path) for name, path in sinks.published(spark, target).items()}
+    faults = rv.review_violations(decisions, catalog).select("*", at)
+    reviews = sinks.cut_lineage(rv.review_upsert(old.get("reviews", first), decisions), "reviews")
+    tables = {"review_faults": faults, "review_runs": rv.review_run_summary(reviews).select("*", at)}
+    added = {name: old[name].unionByName(rows) if name in old else rows for name, rows in tables.items()}
+    return sinks.publish(spark, target, {"reviews": reviews, **added})
+
+
 def review_cycle(
     spark: SparkSession, folder: str, target: str, review_version: str = "v3", as_of: dt.date = AS_OF,
     lookback_days: int = 60, decisions: DataFrame | None = None, run_at=None,
 ) -> DataFrame:
     """One review run: candidates, flags, auto-clear, decisions, validation, upsert, run log.
 
-    The current review table is the latest version under `target/reviews` (seeded from the
-    stored review decisions on the first run). `decisions` are the reviewer's answers for the
-    flagged rows; without them the built-in deterministic reviewer answers. The batch is
-    validated before anything is written; the run summary row is appended to the run log.
+    The review table is the one published under `target` (on the first run, the stored review
+    decisions). `decisions` are the reviewer's answers for the flagged rows; without them the
+    built-in deterministic reviewer answers. The batch is validated before anything is written.
+    Returns the run's row in the run log.
     """
     c = review_chain(spark, folder)
     t = c.t
-    reviews_base = f"{target}/reviews"
-    current = sinks.read_current(spark, reviews_base, empty=None)
-    if current is None:
-        current = rv.review_upsert(None, t["review_decisions"])
+    stored = sinks.published(spark, target).get("reviews")
+    current = spark.read.parquet(stored) if stored else rv.review_upsert(None, t["review_decisions"])
     run_ts = run_at or dt.datetime.combine(as_of, dt.time())
     candidates = rv.unreviewed(c.gold, current, review_version, as_of, lookback_days)
     flagged = sinks.cut_lineage(rv.anomaly_flags(candidates, c.gold), "flagged")
@@ -133,14 +151,12 @@ def review_cycle(
     if unanswered:
         raise ReviewBatchRejected(f"answers do not fit the requests, e.g. {unanswered[0].asDict()}")
     batch = cleared.unionByName(answers, allowMissingColumns=True)
-    violations = rv.review_violations(batch, c.gold, t["category_catalog"]).limit(20).collect()
+    violations = rv.review_violations(batch, t["category_catalog"], c.gold).limit(20).collect()
     if violations:
         raise ReviewBatchRejected(f"{len(violations)}+ violations, e.g. {violations[0].asDict()}")
-    path = sinks.write_next_version(rv.review_upsert(current, batch), reviews_base)
-    summary = rv.review_run_summary(spark.read.parquet(path).where(F.col("review_version") == review_version))
-    summary = summary.withColumn("run_at", F.lit(run_ts).cast("timestamp"))
-    summary.write.mode("append").parquet(f"{target}/review_runs")
-    return summary
+    paths = merge_reviews(spark, target, batch, t["category_catalog"], run_ts, first=current)
+    runs = spark.read.parquet(paths["review_runs"])
+    return runs.where((F.col("run_at") == F.lit(run_ts).cast("timestamp")) & (F.col("review_version") == review_version))
 
 
 def import_aux(spark: SparkSession, source: str, target: str, fmt: str = "csv") -> DataFrame:
@@ -184,3 +200,36 @@ def apply_lookup_edits(spark: SparkSession, folder: str, target: str, edits: Dat
     tables["edit_batches"] = batches if log is None else log.unionByName(batches)
     paths = sinks.publish(spark, target, tables)
     return spark.read.parquet(paths["edit_batches"]).join(asked.select("batch_id").distinct(), "batch_id", "left_semi")
+
+
+def apply_aliases(spark: SparkSession, target: str, aliases: DataFrame, lines: DataFrame, edited_at=None) -> DataFrame:
+    """Write `vendor_aliases` anew with a batch of alias lines (see `admin.apply_alias_batch`) and return it.
+
+    One blank line refuses the whole batch, and nothing is written. `aliases` is the table to
+    start from where none is published under `target`.
+    """
+    lines = sinks.cut_lineage(lines, "alias-lines")
+    problems = admin.alias_batch_problems(lines).limit(1).collect()
+    if problems:
+        raise admin.BatchRejected(f"blank alias line: {problems[0].asDict()}")
+    stored = sinks.published(spark, target).get("vendor_aliases")
+    current = spark.read.parquet(stored) if stored else aliases
+    at = edited_at or dt.datetime.now(dt.timezone.utc)
+    paths = sinks.publish(spark, target, {"vendor_aliases": admin.apply_alias_batch(current, lines, at)})
+    return spark.read.parquet(paths["vendor_aliases"])
+
+
+def map_vendors(spark: SparkSession, target: str, vendor_map: DataFrame, catalog: DataFrame, lines: DataFrame, edited_at=None) -> DataFrame:
+    """Add a batch of vendor-to-category lines to `vendor_category_map`, unless a line is faulty.
+
+    Returns the faulty lines with their reasons; if there are any, nothing is written.
+    `vendor_map` is the table to start from where none is published under `target`.
+    """
+    lines = sinks.cut_lineage(lines, "map-lines")
+    refused = sinks.cut_lineage(admin.map_batch_rejects(lines, catalog), "refused-lines")
+    if refused.isEmpty():
+        stored = sinks.published(spark, target).get("vendor_category_map")
+        current = spark.read.parquet(stored) if stored else vendor_map
+        at = edited_at or dt.datetime.now(dt.timezone.utc)
+        sinks.publish(spark, target, {"vendor_category_map": admin.apply_map_batch(current, lines, at)})
+    return refused

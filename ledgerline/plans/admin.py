@@ -80,21 +80,21 @@ def alias_batch_problems(batch: DataFrame) -> DataFrame:
     return batch.where(is_blank(F.trim("alias_name")) | is_blank(F.trim("canonical_vendor_name")))
 
 
-def apply_alias_batch(aliases: DataFrame, batch: DataFrame) -> DataFrame:
+def apply_alias_batch(aliases: DataFrame, batch: DataFrame, edited_at) -> DataFrame:
     """Next alias table after a batch of (line_order, alias_name, canonical_vendor_name) lines.
 
     key = lower-cased alias with characters outside a-z0-9 removed; per key the last line
-    wins; matched keys take the line's names and are enabled; new keys are inserted enabled.
-    Callers check `alias_batch_problems` first and write nothing when it is not empty.
+    wins; matched keys take the line's names, are enabled and keep their other columns; new keys
+    are inserted enabled. Callers check `alias_batch_problems` first and write nothing when it is
+    not empty.
     """
     lines = batch.withColumn("alias_key", norm_key("alias_name"))
     last = latest_per_key(
         lines.select("alias_key", "line_order", "alias_name", "canonical_vendor_name"), ["alias_key"], ["line_order"]
     ).select("alias_key", "alias_name", "canonical_vendor_name", F.lit(True).alias("enabled"))
-    untouched = aliases.join(last.select("alias_key"), "alias_key", "left_anti").select(
-        "alias_key", "alias_name", "canonical_vendor_name", "enabled"
-    )
-    return untouched.unionByName(last)
+    stored = latest_per_key(aliases, ["alias_key"], ["created_at"]).drop("alias_name", "canonical_vendor_name", "enabled")
+    edited = last.join(stored, "alias_key", "left").withColumn("created_at", F.coalesce("created_at", F.lit(edited_at).cast("timestamp")))
+    return aliases.join(last.select("alias_key"), "alias_key", "left_anti").unionByName(edited)
 
 
 def map_batch_rejects(batch: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -431,7 +431,7 @@ def anomaly_reviewer(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
 
 def review_violations(spark: SparkSession, folder: str) -> DataFrame:
     c = chain(spark, folder)
-    return rv.review_violations(c.t["review_decisions"], c.normalized, c.t["category_catalog"])
+    return rv.review_violations(c.t["review_decisions"], c.t["category_catalog"], c.normalized)
 
 
 REVIEW_TABLE_COLUMNS = [
@@ -440,14 +440,22 @@ REVIEW_TABLE_COLUMNS = [
 ]
 
 
-def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def _merged_reviews(spark: SparkSession, folder: str) -> dict[str, str]:
+    from ledgerline import jobs
+    from ledgerline.sources.sinks import scratch_path
+
     t = load_tables(spark, folder)
-    return rv.review_upsert(None, t["review_decisions"]).select(*REVIEW_TABLE_COLUMNS)
+    return jobs.merge_reviews(spark, scratch_path(spark, "reviews"), t["review_decisions"], t["category_catalog"])
+
+
+def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all decisions into a new review table and read it back."""
+    return spark.read.parquet(_merged_reviews(spark, folder)["reviews"]).select(*REVIEW_TABLE_COLUMNS)
 
 
 def review_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return rv.review_run_summary(rv.review_upsert(None, t["review_decisions"]))
+    """The run log after all decisions were merged in one run."""
+    return spark.read.parquet(_merged_reviews(spark, folder)["review_runs"]).drop("run_at")
 
 
 def _anomaly_queue(c: Chain) -> DataFrame:
@@ -569,49 +577,38 @@ def aux_import(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.import_aux(spark, table_path(folder, "aux_export"), scratch_path(spark, "aux-import"), fmt="parquet")
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from ledgerline.sources.sinks import scratch_path
-
-    base = scratch_path(spark, name)
-    return f"{base}/state", f"{base}/checkpoint"
-
-
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.sources.sinks import scratch_path
     from ledgerline.streaming import incremental
 
-    state, ckpt = _stream_dirs(spark, "feed-stream")
-    out = incremental.feed_stream_ingest(spark, folder, state, ckpt, glob="ledger_feed.parquet")
+    out = incremental.feed_stream_ingest(spark, folder, scratch_path(spark, "feed-stream"), glob="ledger_feed.parquet")
     return out.select("transaction_key", "transaction_date", "date_added", "transaction_id", "n_delivered")
 
 
 def review_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.sources.sinks import scratch_path
     from ledgerline.streaming import incremental
 
-    t = load_tables(spark, folder)
-    state, ckpt = _stream_dirs(spark, "review-stream")
-    out = incremental.review_stream_upsert(
-        spark, folder, state, ckpt, t["category_catalog"], glob="review_decisions.parquet"
-    )
+    catalog = load_tables(spark, folder)["category_catalog"]
+    out = incremental.review_stream_upsert(spark, folder, scratch_path(spark, "review-stream"), catalog, glob="review_decisions.parquet")
     return out.select("transaction_key", "review_version", "reviewed_at", "severity", "is_anomaly",
                       "requires_human_review")
 
 
 def override_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.sources.sinks import scratch_path
     from ledgerline.streaming import incremental
 
-    t = load_tables(spark, folder)
-    state, ckpt = _stream_dirs(spark, "override-stream")
-    out = incremental.override_stream_latest(
-        spark, folder, state, ckpt, t["override_log"].schema, glob="override_log.parquet"
-    )
+    schema = load_tables(spark, folder)["override_log"].schema
+    out = incremental.override_stream_latest(spark, folder, scratch_path(spark, "override-stream"), schema, glob="override_log.parquet")
     return out.select("override_type", "transaction_key", "value", "created_at")
 
 
 def balance_stream_current(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.sources.sinks import scratch_path
     from ledgerline.streaming import incremental
 
-    state, ckpt = _stream_dirs(spark, "balance-stream")
-    out = incremental.balance_stream_current(spark, folder, state, ckpt, glob="balance_feed.parquet")
+    out = incremental.balance_stream_current(spark, folder, scratch_path(spark, "balance-stream"), glob="balance_feed.parquet")
     return out.select("account_identity", "balance_date", "balance", "signed_balance")
 
 

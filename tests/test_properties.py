@@ -95,11 +95,11 @@ def test_override_stream_equals_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     log.repartition(4).write.parquet(f"{folder}/in")
     out = incremental.override_stream_latest(
-        spark, f"{folder}/in", f"{folder}/state", f"{folder}/ckpt", log.schema, max_files_per_trigger=1
+        spark, f"{folder}/in", f"{folder}/state", log.schema, files_a_batch=1
     ).select("override_type", "transaction_key", "value", "created_at")
     batch = cl.latest_overrides(log).select("override_type", "transaction_key", "value", "created_at")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
     again = incremental.override_stream_latest(
-        spark, f"{folder}/in", f"{folder}/state", f"{folder}/ckpt", log.schema, max_files_per_trigger=1
+        spark, f"{folder}/in", f"{folder}/state", log.schema, files_a_batch=1
     ).select("override_type", "transaction_key", "value", "created_at")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
