@@ -2,12 +2,13 @@
 
 Each window of SPAN words is hashed under a few masks, which ignore the words in fixed places.
 Windows of a document and of a benchmark item that agree in all other places have a common hash
-and give the alignment of the two. The texts are then compared word by word along it.
+and give the alignment of the two. The texts are then compared word by word along it. Items shorter
+than a window are looked up as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from ledgerline.sources.sinks import cut_lineage
 #: place, and most pairs of them, are missed by at least one mask.
 MASKS = ("1111110000", "0000111111", "1101010110", "1011001101")
 SPAN = 10
+#: Shorter items are common phrases, which clean texts have as well.
+SHORTEST = 5
 #: The filter of benchmark hashes has 2 ** FILTER_BITS bits (8 MB), however large the benchmark.
 FILTER_BITS = 26
 
@@ -43,8 +46,9 @@ def contaminated_documents(
     Pairs whose best stretch scores min_words or more, or two thirds of the words of a short item,
     are returned: id_col, item_col, word_start
     (place of the stretch in the document, in words from 0), words (its length) and equal_words.
-    Case is ignored for A-Z. Null and empty texts, texts of fewer than SPAN words, and rows with
-    a null id overlap with nothing. Of items with equal words, the smallest id stands for all.
+    Case is ignored for A-Z. Null and empty texts, and rows with a null id overlap
+    with nothing. Items of SHORTEST to SPAN - 1 words are found where a document has them word for
+    word, and shorter ones are not looked for. Of items with equal words, the smallest id stands for all.
     Rows that repeat a document id give one row with their best overlap. Other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
@@ -52,9 +56,11 @@ def contaminated_documents(
     items = cut_lineage(items.groupBy("words").agg(F.min("item").alias("item")), "benchmark")
     seeds = cut_lineage(items.mapInArrow(_item_seeds, "item long, place int, seed long"), "benchmark-seeds")
     present = documents.sparkSession.sparkContext.broadcast(_filter(seeds))
+    sizes = items.select(F.size("words").alias("size")).where(F.col("size").between(SHORTEST, SPAN - 1)).distinct().collect()
+    masks = [*MASKS, *("1" * row["size"] for row in sizes)]
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.where("id IS NOT NULL")
-    hits = rows.mapInArrow(_find(present), "id long, place int, seed long").join(seeds.withColumnRenamed("place", "item_place"), "seed")
+    hits = rows.mapInArrow(_find(present, masks), "id long, place int, seed long").join(seeds.withColumnRenamed("place", "item_place"), "seed")
     aligned = hits.groupBy("id", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
     suspects = aligned.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "words", "shifts")).alias("items"))
     overlaps = rows.join(small_side(cut_lineage(suspects, "suspects")), "id").mapInArrow(
@@ -71,29 +77,33 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("item"), lists], ["item", "words"])
 
 
-def window_seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_seeds(hashes: np.ndarray, bounds: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each mask and window inside one text: the text, the place in it and the seed hash."""
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    count = max(0, len(hashes) - SPAN + 1)
-    inside = np.flatnonzero(owner[:count] == owner[len(owner) - count :])
-    factors = mix(np.arange(1, SPAN * len(MASKS) + 1, dtype=np.uint64)) | np.uint64(1)
-    seeds = []
-    for m, mask in enumerate(MASKS):
+    texts, places, seeds = [], [], []
+    for mask in masks:
+        count = max(0, len(hashes) - len(mask) + 1)
+        inside = np.flatnonzero(owner[:count] == owner[len(owner) - count :])
+        factors = mix(np.arange(1, len(mask) + 1, dtype=np.uint64) + np.uint64(int(mask, 2) << 8)) | np.uint64(1)
         total = np.zeros(count, np.uint64)
-        for k in (k for k in range(SPAN) if mask[k] == "1"):
-            total += hashes[k : k + count] * factors[m * SPAN + k]
+        for k in (k for k, used in enumerate(mask) if used == "1"):
+            total += hashes[k : k + count] * factors[k]
+        texts.append(owner[inside])
+        places.append(inside - bounds[texts[-1]])
         seeds.append(mix(total[inside]))
-    texts = owner[inside]
-    return np.tile(texts, len(MASKS)), np.tile(inside - bounds[texts], len(MASKS)), np.concatenate(seeds)
+    return np.concatenate(texts), np.concatenate(places), np.concatenate(seeds)
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column("words")
         hashes = lists.flatten().to_numpy().view(np.uint64)
-        text, place, seeds = window_seeds(hashes, lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py())
-        items = batch.column("item").take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([items, pa.array(place, pa.int32()), pa.array(seeds.view(np.int64))], ["item", "place", "seed"])
+        bounds = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+        for masks in (MASKS, *(["1" * size] for size in range(SHORTEST, SPAN))):
+            text, place, seeds = window_seeds(hashes, bounds, masks)
+            own = (np.diff(bounds)[text] == len(masks[0])) | (len(masks[0]) == SPAN)  # a short mask is for items of just its length
+            items = batch.column("item").take(pa.array(text[own]))
+            yield pa.RecordBatch.from_arrays([items, pa.array(place[own], pa.int32()), pa.array(seeds[own].view(np.int64))], ["item", "place", "seed"])
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
@@ -106,7 +116,7 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def _find(present) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _find(present, masks: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Windows of documents whose seed may be one of the benchmark's."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +124,7 @@ def _find(present) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
         for batch in batches:
             for part in slices(batch, "text"):
                 words: Words = hash_words(part.column("text"))
-                text, place, seeds = window_seeds(words.hashes, words.bounds)
+                text, place, seeds = window_seeds(words.hashes, words.bounds, masks)
                 cell = (seeds & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)
                 hit = np.flatnonzero((bits[cell] >> (seeds & np.uint64(63))) & np.uint64(1))
                 ids = part.column("id").take(pa.array(text[hit]))

@@ -31,7 +31,7 @@ SCRIPTS = [
 ]
 GRAMS = 1 << 15
 _ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
-#: Words are labelled in blocks of this length; the step from one block to the next has no penalty.
+#: Words of long texts are labelled in blocks of this length.
 BLOCK_WORDS = 4096
 NONE = -1e4
 
@@ -134,33 +134,73 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The best language of each word, text by text, when each change of language costs the penalty.
 
-    All texts go forward together, one word at a time.
+    Long texts are cut into blocks, and all blocks go forward together, one word at a time. What a
+    block gains from each language before it is found first, so that the labels are those of the
+    whole text in one go.
     """
     cuts = [np.arange(a, b, BLOCK_WORDS) for a, b in zip(bounds, bounds[1:], strict=False)]
     starts = np.concatenate([*cuts, np.zeros(0, np.int64)]).astype(np.int64)
     sizes = np.diff(np.append(starts, bounds[-1]))
-    order = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    longest = int(sizes[0]) if len(sizes) else 0
-    going = np.searchsorted(-sizes, -np.arange(longest), "left")
-    stays = np.zeros(scores.shape, bool)
-    best = np.zeros(len(scores), np.int64)
-    state = np.zeros((len(starts), scores.shape[1]), np.float32)
-    for t in range(longest):
-        rows, past = starts[: going[t]] + t, state[: going[t]]
-        best[rows] = past.argmax(axis=1)
-        past = past - past.max(axis=1, keepdims=True)
-        stays[rows] = past >= -penalty
-        state[: going[t]] = np.maximum(past, -penalty) + scores[rows]
+    follows = np.flatnonzero(~np.isin(starts, bounds))  # blocks that go on with the text of the block before
+    languages = scores.shape[1]
+    state = np.zeros((len(starts), languages))
+    if len(follows):
+        alone = np.where(np.eye(languages, dtype=bool), 0.0, -np.inf)
+        gains = _forward(scores, starts[follows - 1], sizes[follows - 1], np.repeat(alone[None], len(follows), axis=0), penalty)
+        for block, gain in zip(follows, gains, strict=True):
+            reached = (state[block - 1][:, None] + gain).max(axis=0)
+            state[block] = reached - reached.max()
+    stays, best = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int64)
+    last = _forward(scores, starts, sizes, state, penalty, stays, best).argmax(axis=1)
+    if len(follows):
+        before = _backward(starts[follows], sizes[follows], np.tile(np.arange(languages), (len(follows), 1)), stays, best)
+        for block, origin in zip(follows[::-1], before[::-1], strict=True):
+            last[block - 1] = origin[last[block]]
     labels = np.zeros(len(scores), np.int64)
-    now = state.argmax(axis=1) if len(starts) else np.zeros(0, np.int64)
-    for t in range(longest - 1, -1, -1):
-        rows, own = starts[: going[t]] + t, now[: going[t]]
-        labels[rows] = own
-        now[: going[t]] = np.where(stays[rows, own], own, best[rows])
+    _backward(starts, sizes, last[:, None], stays, best, labels)
     return labels
 
 
+def _by_length(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks from the longest to the shortest, and how many of them have a word in each place."""
+    order = np.argsort(-sizes, kind="stable")
+    longest = int(sizes.max(initial=0))
+    return order, np.searchsorted(-sizes[order], -np.arange(longest), "left")
+
+
+def _forward(scores, starts, sizes, state, penalty, stays=None, best=None) -> np.ndarray:
+    """The sums that end in each language after each block, from those before it.
+
+    stays and best, if given, take down for each word whether a language is kept, and which one a
+    change comes from.
+    """
+    order, going = _by_length(sizes)
+    state, starts = state[order], starts[order]
+    for t, n in enumerate(going):
+        rows, past = starts[:n] + t, state[:n]
+        top = past.max(axis=-1, keepdims=True)
+        if stays is not None:
+            best[rows], stays[rows] = past.argmax(axis=-1), past >= top - penalty
+        state[:n] = np.maximum(past, top - penalty) + scores[rows].reshape(n, *[1] * (past.ndim - 2), -1)
+    out = np.empty_like(state)
+    out[order] = state
+    return out
+
+
+def _backward(starts, sizes, last, stays, best, labels=None) -> np.ndarray:
+    """The languages before each block on the best ways to the languages in last; labels takes down those on the first way."""
+    order, going = _by_length(sizes)
+    now, starts = last[order], starts[order]
+    for t in range(len(going) - 1, -1, -1):
+        rows, own = (starts[: going[t]] + t)[:, None], now[: going[t]]
+        if labels is not None:
+            labels[rows[:, 0]] = own[:, 0]
+        now[: going[t]] = np.where(stays[rows, own], own, best[rows])
+    out = np.empty_like(now)
+    out[order] = now
+    return out
+
+
 def identify_languages(
     documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0
 ) -> DataFrame:

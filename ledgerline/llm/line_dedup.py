@@ -3,8 +3,8 @@
 Lines are compared in lower case with single spaces. Equal lines are found by their hash. Lines
 one word apart are found by their deletion neighbourhoods: a line and each of its variants with
 one word left out are hashed, and lines with a common hash meet. A word's hash covers its place,
-so that lines which differ in the same place share a variant and all of them only need to be
-held against the earliest.
+so that lines with a common variant are one word apart, and all of them only need to be held
+against the earliest.
 
 Only lines that share a half with another line can be one word apart, so variants are made for
 those alone. Every step is a DataFrame expression.
@@ -12,15 +12,12 @@ those alone. Every step is a DataFrame expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.joins import small_side
 from ledgerline.sources.sinks import cut_lineage
 
-#: Hashes are summed below this prime, so that sums stay within a long.
-PRIME = (1 << 61) - 1
-
 
 def duplicate_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """Find the lines that repeat an earlier one exactly or with one word added, left out or changed.
@@ -90,26 +87,25 @@ def _one_word_apart(lines: DataFrame, texts: DataFrame) -> DataFrame:
     candidates = small_side(cut_lineage(candidates, "candidate-lines"))
     found = texts.join(candidates, ["id", "line_no"]).select("line", F.struct("id", "line_no").alias("at"), "text").dropDuplicates(["line"])
     found = cut_lineage(found.select("line", "at", _words(F.col("text")).alias("words")), "candidate-words")
+    # words are hashed with their place, and once more with the place they have after a word before them is left out
+    here, moved = "xxhash64(w, i)", "xxhash64(w, i - 1)"
+    words = found.select("line", "at", F.size("words").alias("n"), _joint(here).alias("all"), _joint(moved).alias("all_moved"), F.posexplode("words").alias("i", "w"))
+    words = words.select("line", "at", "n", "all", "all_moved", "i", F.expr(here).alias("here"), F.expr(moved).alias("moved"))
     # same number of words: without the word in place i, both lines are the same
-    placed = found.select("line", "at", F.size("words").alias("n"), F.expr(f"transform(words, (w, i) -> pmod(xxhash64(w, i), {PRIME}))").alias("hashes"))
-    placed = placed.withColumn("sum", _total("hashes")).select("line", "at", "n", "sum", F.posexplode("hashes").alias("i", "word"))
-    placed = placed.select("line", "at", F.xxhash64("n", "i", F.expr(f"pmod(sum - word, {PRIME})")).alias("variant"))
-    earliest = placed.groupBy("variant").agg(F.min("at").alias("before"), F.max("at").alias("last")).where("before < last")
-    changed = placed.join(earliest, "variant").where("before < at").select("line")
-    # one word more: without it, the longer line has the words of the shorter one; their order is checked
-    loose = found.select("line", F.size("words").alias("n"), F.expr(f"transform(words, w -> pmod(xxhash64(w), {PRIME}))").alias("hashes"))
-    loose = loose.select("line", "n", _total("hashes").alias("sum"), "hashes")
-    longer = loose.select("line", "n", "sum", F.explode(F.array_distinct("hashes")).alias("word"))
-    longer = longer.select(F.col("line").alias("long"), F.xxhash64(F.col("n") - 1, F.expr(f"pmod(sum - word, {PRIME})")).alias("variant"))
-    pairs = longer.join(loose.select(F.col("line").alias("short"), F.xxhash64("n", "sum").alias("variant")), "variant")
-    for side in ("long", "short"):
-        pairs = pairs.join(found.select(F.col("line").alias(side), F.struct("at", "words").alias(f"{side}_line")), side)
-    first_other = "array_position(zip_with(long_line.words, short_line.words, (a, b) -> a <=> b), false)"
-    pairs = pairs.withColumn("i", F.expr(f"int({first_other})"))
-    pairs = pairs.where("slice(long_line.words, i + 1, size(long_line.words)) = slice(short_line.words, i, size(long_line.words))")
-    inserted = pairs.select(F.when(F.col("long_line.at") > F.col("short_line.at"), F.col("long")).otherwise(F.col("short")))
-    return changed.union(inserted).distinct()
-
-
-def _total(hashes: str) -> Column:
-    return F.expr(f"aggregate({hashes}, 0L, (sum, h) -> (sum + h) % {PRIME})")
+    changed = words.select("line", "at", F.xxhash64("n", "i", F.expr("all ^ here")).alias("variant"))
+    earliest = changed.groupBy("variant").agg(F.min("at").alias("before"), F.max("at").alias("last")).where("before < last")
+    changed = changed.join(earliest, "variant").where("before < at").select("line")
+    # one word more: without it, the longer line is the shorter one
+    so_far = Window.partitionBy("line").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words = words.withColumn("left", F.bit_xor(F.expr("here ^ moved")).over(so_far))
+    longer = words.select("line", "at", F.lit(True).alias("long"), F.xxhash64(F.col("n") - 1, F.expr("left ^ here ^ all_moved")).alias("variant"))
+    whole = found.select("line", "at", F.lit(False).alias("long"), F.xxhash64(F.size("words"), _joint(here)).alias("variant"))
+    both = longer.union(whole)
+    firsts = both.groupBy("variant").agg(F.min(F.when(F.col("long"), F.col("at"))).alias("longer"), F.min(F.when(~F.col("long"), F.col("at"))).alias("shorter"))
+    met = both.join(firsts.where("longer IS NOT NULL AND shorter IS NOT NULL"), "variant")
+    return changed.union(met.where("at > if(long, shorter, longer)").select("line")).distinct()
+
+
+def _joint(word_hash: str) -> Column:
+    """One hash of all words of a line, from which each word's own can be taken out again."""
+    return F.expr(f"aggregate(transform(words, (w, i) -> {word_hash}), 0L, (joint, h) -> joint ^ h)")
