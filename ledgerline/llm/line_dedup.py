@@ -89,7 +89,9 @@ def _one_word_apart(lines: DataFrame, texts: DataFrame) -> DataFrame:
     found = cut_lineage(found.select("line", "at", _words(F.col("text")).alias("words")), "candidate-words")
     # words are hashed with their place, and once more with the place they have after a word before them is left out
     here, moved = "xxhash64(w, i)", "xxhash64(w, i - 1)"
-    words = found.select("line", "at", F.size("words").alias("n"), _joint(here).alias("all"), _joint(moved).alias("all_moved"), F.posexplode("words").alias("i", "w"))
+    # the joint hashes have a step of their own: beside the explode they would be made again for each word
+    whole = found.select("line", "at", "words", F.size("words").alias("n"), _joint(here).alias("all"), _joint(moved).alias("all_moved"))
+    words = whole.select("line", "at", "n", "all", "all_moved", F.posexplode("words").alias("i", "w"))
     words = words.select("line", "at", "n", "all", "all_moved", "i", F.expr(here).alias("here"), F.expr(moved).alias("moved"))
     # same number of words: without the word in place i, both lines are the same
     changed = words.select("line", "at", F.xxhash64("n", "i", F.expr("all ^ here")).alias("variant"))
@@ -99,8 +101,7 @@ def _one_word_apart(lines: DataFrame, texts: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("line").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     words = words.withColumn("left", F.bit_xor(F.expr("here ^ moved")).over(so_far))
     longer = words.select("line", "at", F.lit(True).alias("long"), F.xxhash64(F.col("n") - 1, F.expr("left ^ here ^ all_moved")).alias("variant"))
-    whole = found.select("line", "at", F.lit(False).alias("long"), F.xxhash64(F.size("words"), _joint(here)).alias("variant"))
-    both = longer.union(whole)
+    both = longer.union(whole.select("line", "at", F.lit(False).alias("long"), F.xxhash64("n", "all").alias("variant")))
     firsts = both.groupBy("variant").agg(F.min(F.when(F.col("long"), F.col("at"))).alias("longer"), F.min(F.when(~F.col("long"), F.col("at"))).alias("shorter"))
     met = both.join(firsts.where("longer IS NOT NULL AND shorter IS NOT NULL"), "variant")
     return changed.union(met.where("at > if(long, shorter, longer)").select("line")).distinct()
