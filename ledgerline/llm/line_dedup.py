@@ -98,6 +98,10 @@ def _one_word_apart(lines: DataFrame, texts: DataFrame) -> DataFrame:
     earliest = changed.groupBy("variant").agg(F.min("at").alias("before"), F.max("at").alias("last")).where("before < last")
     changed = changed.join(earliest, "variant").where("before < at").select("line")
     # one word more: without it, the longer line is the shorter one
+    halves = found.select("line", _half_hashes("words").alias("halves"))
+    own = halves.select(F.explode(F.slice("halves", 1, 2)).alias("half")).distinct()
+    shortened = halves.select("line", F.explode(F.slice("halves", 3, 2)).alias("half"))
+    words = words.join(small_side(cut_lineage(shortened.join(own, "half").select("line").distinct(), "longer-lines")), "line", "left_semi")
     so_far = Window.partitionBy("line").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     words = words.withColumn("left", F.bit_xor(F.expr("here ^ moved")).over(so_far))
     longer = words.select("line", "at", F.lit(True).alias("long"), F.xxhash64(F.col("n") - 1, F.expr("left ^ here ^ all_moved")).alias("variant"))
