@@ -1,10 +1,14 @@
 """Stages of the gold chain move each ledger row once and only with what its result needs. Rows are made up for the tests."""
 
 import datetime as dt
+from decimal import Decimal
 
 from ledgerline import queries
 from ledgerline.plans import classify as cl
+from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
+from ledgerline.plans.gold import cross_source_matches
+from ledgerline.sources.tables import AUX_COLUMNS, text_schema
 
 from .compare import canon
 from .conftest import data_dir
@@ -62,3 +66,39 @@ def test_stages_leave_out_raw_rows_and_unused_pairs(spark):
     c = queries.chain(spark, data_dir("sf0.001"))
     assert "source_payload" not in c.base.columns
     assert "paired_transaction_key" not in c.gold_level.columns and "paired_transaction_key" in c.gold.columns
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _exports(spark, *rows):
+    """Export rows of one account from (day, amount, category)."""
+    full = [(day, "Shop", amount, "posted", category, "", "false", "", "regular", "Card", "1234", None, "false") for day, amount, category in rows]
+    return spark.createDataFrame(full, text_schema(AUX_COLUMNS))
+
+
+def test_only_missing_exports_are_numbered(spark):
+    feed = spark.createDataFrame([("card ", dt.date(2026, 1, d), Decimal(-a)) for d, a in ((1, 5), (31, 6))], "account_name string, transaction_date date, amount decimal(18,2)")
+    twice = ("2026-01-20", "5.00", "Food")
+    aux = _exports(spark, twice, twice, ("2026-01-05", "5.00", "Food"), ("2026-01-06", "5.00", "Food"), ("2026-02-01", "7.00", "Food"))
+    got = ingest.missing_exports(feed, aux)
+    want = ingest.aux_occurrences(aux).where("transaction_date IN ('2026-01-20', '2026-01-06')")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 3
+    plan = _plan(got)
+    assert plan.index("n_identical") < plan.index("LeftAnti") and "n_identical" not in plan[plan.index("LeftAnti"):]
+
+
+def test_exports_are_matched_without_numbering(spark):
+    base = spark.createDataFrame([("a", dt.date(2026, 1, 1), Decimal(-5), "x1234"), ("b", dt.date(2026, 1, 2), Decimal(-5), "x1234")], "transaction_key string, transaction_date date, amount decimal(18,2), account_number_masked string")
+    aux = _exports(spark, ("2026-01-01", "5.00", "Food"), ("2026-01-02", "5.00", "Food"), ("2026-01-02", "5.00", "Food"))
+    aliases = spark.createDataFrame([], "active boolean, source_system string, source_parent_category string, source_category string, category_id string")
+    got = cross_source_matches(base, aux, aliases)
+    key = ingest.number_identical(aux).where("transaction_date = '2026-01-01'").first().aux_key
+    assert [(r.transaction_key, r.aux_key) for r in got.collect()] == [("a", key)]
+    assert "n_identical" not in _plan(got)
+
+
+def test_flow_types_are_found_without_moving_texts(spark):
+    steps = [line for line in _plan(queries.category_p99(spark, data_dir("sf0.001"))).split("\n") if "Relation" not in line]
+    assert "description" not in "".join(steps)
