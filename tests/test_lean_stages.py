@@ -102,3 +102,8 @@ def test_exports_are_matched_without_numbering(spark):
 def test_flow_types_are_found_without_moving_texts(spark):
     steps = [line for line in _plan(queries.category_p99(spark, data_dir("sf0.001"))).split("\n") if "Relation" not in line]
     assert "description" not in "".join(steps)
+
+
+def test_reviews_write_only_what_they_read(spark):
+    written = queries.review_chain(spark, data_dir("sf0.001")).review_rows
+    assert "Join" not in _plan(written) and "description" not in written.columns
