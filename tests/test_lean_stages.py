@@ -107,3 +107,13 @@ def test_flow_types_are_found_without_moving_texts(spark):
 def test_reviews_write_only_what_they_read(spark):
     written = queries.review_chain(spark, data_dir("sf0.001")).review_rows
     assert "Join" not in _plan(written) and "description" not in written.columns
+
+
+def test_counts_by_account_look_for_no_transfer_pairs(spark):
+    pairs, folder = "category_kind#", data_dir("sf0.001")
+
+    def steps(query):
+        return "".join(line for line in _plan(query(spark, folder)).split("\n") if "Relation" not in line)
+
+    assert pairs in steps(queries.flow_types)
+    assert not any(pairs in steps(q) for q in (queries.feed_health, queries.source_freshness, queries.duplicate_counts))
