@@ -109,6 +109,11 @@ def test_reviews_write_only_what_they_read(spark):
     assert "Join" not in _plan(written) and "description" not in written.columns
 
 
+def test_a_build_writes_the_ledger_that_it_reads_often(spark):
+    plan = _plan(queries.build_chain(spark, data_dir("sf0.001")).ledger)
+    assert "Join" not in plan and "Union" not in plan
+
+
 def test_counts_by_account_look_for_no_transfer_pairs(spark):
     pairs, folder = "category_kind#", data_dir("sf0.001")
 
