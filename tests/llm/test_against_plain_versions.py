@@ -4,8 +4,9 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from ledgerline.llm import language_id
+from ledgerline.llm import language_id, line_dedup
 from ledgerline.llm.decontaminate import contaminated_documents
 from ledgerline.llm.line_dedup import duplicate_lines
 
@@ -62,3 +63,17 @@ def test_labels_are_the_best_of_all_ways(monkeypatch):
             ways = itertools.product(range(3), repeat=int(b - a))
             best = max(ways, key=lambda way: sum(scores[a + i, k] for i, k in enumerate(way)) - penalty * sum(x != y for x, y in itertools.pairwise(way)))
             assert tuple(labels[a:b]) == best
+
+
+def test_lines_are_chosen_before_they_are_split_into_words(spark):
+    rows = [(1, 0, "a b c d e f g h"), (2, 0, "a b c d x e f g h"), (3, 0, "a b c d e f g y")]  # made up for the test
+    texts = spark.createDataFrame(rows, "id long, line_no int, text string")
+    words = texts.select("id", "line_no", line_dedup._words(F.col("text")).alias("words"))
+    lines = words.select("id", "line_no", F.xxhash64("words").alias("line"), line_dedup._half_hashes("words").alias("halves"))
+    found = line_dedup._one_word_apart(lines, texts)
+    assert found.count() == 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    semi = next(i for i, step in enumerate(plan) if "LeftSemi" in step)
+    depths = [len(step) - len(step.lstrip(" :+-")) for step in plan]
+    below = [step for step, _ in itertools.takewhile(lambda x: x[1] > depths[semi], zip(plan[semi + 1:], depths[semi + 1:]))]
+    assert below and not any("posexplode" in step for step in below)
