@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerline import queries
+from ledgerline.functions.text import NON_NAME_CHARS, clean_vendor
 from ledgerline.plans import classify as cl
 from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
@@ -122,3 +123,11 @@ def test_counts_by_account_look_for_no_transfer_pairs(spark):
 
     assert pairs in steps(queries.flow_types)
     assert not any(pairs in steps(q) for q in (queries.feed_health, queries.source_freshness, queries.duplicate_counts))
+
+
+def test_vendor_names_are_cleaned_once_a_row(spark):
+    rows = spark.createDataFrame([("SQ * Corner Bakery #123",), ("  42 ",), ("",), (None,)], "description string")
+    cleaned = rows.select(clean_vendor("description").alias("vendor"))
+    assert [r["vendor"] for r in cleaned.collect()] == ["Corner Bakery", None, None, None]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(NON_NAME_CHARS) == 1
