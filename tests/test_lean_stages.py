@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from ledgerline import queries
 from ledgerline.functions.text import NON_NAME_CHARS, clean_vendor
+from ledgerline.operators.latest import frequent_values
 from ledgerline.plans import classify as cl
 from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
@@ -55,6 +56,24 @@ def test_latest_rows_are_classified_like_all_rows(spark):
     }
 
 
+def test_ledger_rows_are_sorted_only_after_they_are_dealt_out(spark):
+    log = spark.createDataFrame([], OVERRIDES)
+    plan = cl.classify_latest(_ledger(spark), _rules(spark), log)._jdf.queryExecution().executedPlan().toString()
+    before = plan[plan.index("Exchange hashpartitioning(transaction_key"):]
+    rows = before[:before.index("full_description#")]
+    assert "Sort" in plan and "Sort" not in rows
+
+
+def test_frequent_keys_are_combined_before(spark):
+    rows, log = _ledger(spark), spark.createDataFrame([("category", "d", "Tolls", None, None, dt.datetime(2026, 1, 1))], OVERRIDES)
+    many = rows.unionByName(rows).unionByName(rows.where("transaction_key = 'a'"))
+    frequent = frequent_values(many, "transaction_key", least=2)
+    assert frequent == ["a"] and frequent_values(many, "transaction_key") == frequent_values(many.limit(0), "transaction_key") == []
+    got, want = (cl.classify_latest(many, _rules(spark), log, keys) for keys in (frequent, []))
+    assert got.schema == want.schema and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r.transaction_key: r.n_delivered for r in got.collect()} == {"a": 6, "b": 2, "c": 2, "d": 2}
+
+
 def test_vendor_rules_do_not_shuffle_rows(spark):
     rules = spark.createDataFrame([("V1", 1, "(?i)bakery", "Baker", True)], "rule_id string, priority int, description_regex string, vendor_name string, enabled boolean")
     aliases = spark.createDataFrame([], "alias_key string, alias_name string, canonical_vendor_name string, enabled boolean")
