@@ -1,6 +1,7 @@
 """Stages of the gold chain move each ledger row once and only with what its result needs. Rows are made up for the tests."""
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 from ledgerline import queries
@@ -10,6 +11,7 @@ from ledgerline.plans import classify as cl
 from ledgerline.plans import ingest
 from ledgerline.plans import vendors as vd
 from ledgerline.plans.gold import cross_source_matches
+from ledgerline.sources.sinks import cut_lineage
 from ledgerline.sources.tables import AUX_COLUMNS, text_schema
 
 from .compare import canon
@@ -74,6 +76,19 @@ def test_frequent_keys_are_combined_before(spark):
     assert {r.transaction_key: r.n_delivered for r in got.collect()} == {"a": 6, "b": 2, "c": 2, "d": 2}
 
 
+def test_shuffles_of_written_stages_are_removed(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString(",").split(",") if name.endswith(".data") and "shuffle_" in name}
+
+    before = shuffled()
+    written = cut_lineage(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 20
+    while (left := shuffled() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left and written.count() == 1000
+
+
 def test_vendor_rules_do_not_shuffle_rows(spark):
     rules = spark.createDataFrame([("V1", 1, "(?i)bakery", "Baker", True)], "rule_id string, priority int, description_regex string, vendor_name string, enabled boolean")
     aliases = spark.createDataFrame([], "alias_key string, alias_name string, canonical_vendor_name string, enabled boolean")
